@@ -244,3 +244,9 @@ def min_id_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest document id spread along links for five rounds."""
     edges, vertices = _graph(spark, tables_dir)
     return g.min_label_spread(vertices, edges, 5)
+
+
+def propagate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected components of the link graph: (doc_id, component = smallest doc_id)."""
+    edges, vertices = _graph(spark, tables_dir)
+    return g.connected_components(vertices, edges)

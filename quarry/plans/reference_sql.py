@@ -1,0 +1,2 @@
+"""Placeholder replaced below."""
+QUERIES: dict[str, str] = {}
