@@ -193,12 +193,14 @@ def helpful_percentage(reviews: DataFrame, threshold: int = HELPFUL_THRESHOLD) -
     )
 
 
-RANK_ORDER = [
-    F.col("helpful_reviews_count").desc(),
-    F.col("helpful_percentage").desc(),
-    F.col("app_name").asc_nulls_first(),
-    F.col("app_id").asc_nulls_first(),
-]
+def rank_order() -> list:
+    """Helpful count and percentage descending, then name and id ascending, nulls first."""
+    return [
+        F.col("helpful_reviews_count").desc(),
+        F.col("helpful_percentage").desc(),
+        F.col("app_name").asc_nulls_first(),
+        F.col("app_id").asc_nulls_first(),
+    ]
 
 
 def rank_apps(stats: DataFrame, k: int = 10) -> DataFrame:
@@ -206,15 +208,15 @@ def rank_apps(stats: DataFrame, k: int = 10) -> DataFrame:
 
     The limit plans as a top-k (TakeOrderedAndProject), so only k rows leave each task.
     """
-    top = stats.orderBy(*RANK_ORDER).limit(k)
+    top = stats.orderBy(*rank_order()).limit(k)
     return top.select(
-        F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("int").alias("rank"), *STATS_COLUMNS
+        F.row_number().over(Window.orderBy(*rank_order())).cast("int").alias("rank"), *STATS_COLUMNS
     )
 
 
 def ranked_stats(stats: DataFrame) -> DataFrame:
     """Every game in ranking order with ``position`` from 1 (distributed numbering)."""
-    return number_in_order(stats, RANK_ORDER, "position").withColumn(
+    return number_in_order(stats, rank_order(), "position").withColumn(
         "position", F.col("position").cast("int")
     )
 
@@ -249,8 +251,12 @@ def helpful_report_lines(first_stats: DataFrame) -> DataFrame:
     return ranked_stats(first_stats).select("position", line.alias("line"))
 
 
-def approx_distinct_reviews(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per cleaned game, a HyperLogLog++ estimate of distinct cleaned review ids."""
+def approx_distinct_reviews(reviews: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per cleaned game, a HyperLogLog++ estimate of distinct cleaned review ids.
+
+    The default precision (2^16 registers, 48 KiB per game) keeps even a game with a handful
+    of reviews within 15%: one register collision among six ids would already cost 17%.
+    """
     return valid_any(reviews).groupBy("app_id").agg(
         F.approx_count_distinct("review_id", rsd).cast("double").alias("approx_reviews")
     )

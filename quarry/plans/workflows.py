@@ -69,7 +69,7 @@ def published_rows(spark: SparkSession, mart_dir: str, run_date: str) -> DataFra
 
 def mart_report(mart: DataFrame, k: int = 10) -> DataFrame:
     """Top k rows per source and date in ranking order; Spark cuts each task to k rows first."""
-    order = Window.partitionBy("source", "calc_date").orderBy(*ops.RANK_ORDER)
+    order = Window.partitionBy("source", "calc_date").orderBy(*ops.rank_order())
     return mart.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -88,7 +88,7 @@ def write_single_csv(stats: DataFrame, out_dir: str) -> None:
     """
     (
         stats.repartition(1)
-        .sortWithinPartitions(*ops.RANK_ORDER)
+        .sortWithinPartitions(*ops.rank_order())
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
