@@ -111,7 +111,11 @@ def vocabulary(words: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def build_index(registry: DataFrame, fetches: DataFrame) -> Index:
     """Index each registered document from its latest successful page."""
-    parsed = latest_pages(registry, fetches)
+    return index_pages(registry, latest_pages(registry, fetches))
+
+
+def index_pages(registry: DataFrame, parsed: DataFrame) -> Index:
+    """The index of parsed pages (doc_id, text, links) of the registered documents."""
     counts = term_counts(parsed)
     words = vocabulary(counts.select("word")).select("word", "word_id")
     postings = counts.join(words, "word").select("doc_id", "word_id", "tf")

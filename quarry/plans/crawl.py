@@ -10,7 +10,7 @@ from quarry.operators import graph as g
 from quarry.operators import index as ix
 from quarry.functions.text import tokens
 from quarry.operators import search as se
-from quarry.session import read_table, scratch_path
+from quarry.session import durable, read_table, scratch_path
 from quarry.sources import index_tables
 
 FETCH_COLUMNS = ["fetch_id", "url", "fetched_at", "status", "html"]
@@ -28,9 +28,20 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return load_registry(spark, tables_dir), load_fetches(spark, tables_dir)
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Each registered document's latest page, parsed.
+
+    When several branches of one job read the pages, they are materialised once in the
+    checkpoint folder, so the HTML is parsed a single time.
+    """
     registry, fetches = _inputs(spark, tables_dir)
-    return ix.latest_pages(registry, fetches)
+    parsed = ix.latest_pages(registry, fetches)
+    return durable(parsed) if reused else parsed
+
+
+def _index(spark: SparkSession, tables_dir: str) -> ix.Index:
+    registry = load_registry(spark, tables_dir)
+    return ix.index_pages(registry, _parsed(spark, tables_dir, reused=True))
 
 
 def fetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,19 +80,19 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registry, fetches = _inputs(spark, tables_dir)
-    counts = ix.term_counts(ix.latest_pages(registry, fetches))
+    registry = load_registry(spark, tables_dir)
+    counts = ix.term_counts(_parsed(spark, tables_dir))
     return ix.term_idf(counts, registry.count())
 
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings with their words: (doc_id, word, word_id, tf)."""
-    return ix.postings_by_word(ix.build_index(*_inputs(spark, tables_dir)))
+    return ix.postings_by_word(_index(spark, tables_dir))
 
 
 def build_and_save_index(spark: SparkSession, tables_dir: str, out_dir: str) -> ix.Index:
     """Build the index and write its four tables below ``out_dir``; returns the reloaded index."""
-    index = ix.build_index(*_inputs(spark, tables_dir))
+    index = _index(spark, tables_dir)
     index_tables.write_index(index, out_dir)
     return index_tables.read_index(spark, out_dir)
 
@@ -93,24 +104,23 @@ def index_tables_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index = ix.build_index(*_inputs(spark, tables_dir))
+    index = _index(spark, tables_dir)
     return ix.inverted_index(ix.postings_by_word(index))
 
 
-def weighted_postings(index: ix.Index, n_documents: int) -> DataFrame:
-    """(word, doc_id, tf, idf) of every posting."""
-    postings = ix.postings_by_word(index)
-    idf = ix.term_idf(postings.select("doc_id", "word"), n_documents)
-    return postings.join(idf.select("word", "idf"), "word").select("word", "doc_id", "tf", "idf")
+def weighted_postings(counts: DataFrame, n_documents: int) -> DataFrame:
+    """(word, doc_id, tf, idf) of every posting; ``counts`` is (doc_id, word, tf)."""
+    idf = ix.term_idf(counts.select("doc_id", "word"), n_documents)
+    return counts.join(idf.select("word", "idf"), "word").select("word", "doc_id", "tf", "idf")
 
 
 def _search(spark: SparkSession, tables_dir: str, repeats: str) -> DataFrame:
-    registry, fetches = _inputs(spark, tables_dir)
-    index = ix.build_index(registry, fetches)
+    registry = load_registry(spark, tables_dir)
+    counts = durable(ix.term_counts(_parsed(spark, tables_dir)))
     queries = read_table(spark, tables_dir, "search_queries").select(
         "query_id", "query_text", "result_size"
     )
-    return se.search(queries, weighted_postings(index, registry.count()), registry, repeats)
+    return se.search(queries, weighted_postings(counts, registry.count()), registry, repeats)
 
 
 def search_taat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +142,7 @@ def register_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page vocabulary extended with the query-log terms: (word, word_id, is_new)."""
-    index = ix.build_index(*_inputs(spark, tables_dir))
+    index = _index(spark, tables_dir)
     queries = read_table(spark, tables_dir, "search_queries")
     terms = queries.select(F.explode(tokens("query_text")).alias("word"))
     return ix.vocabulary(terms, index.words)
@@ -188,14 +198,14 @@ def refresh_index_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unregister_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry after removing documents whose latest fetch answered 404 or 410."""
     registry, fetches = _inputs(spark, tables_dir)
-    index = ix.build_index(registry, fetches)
+    index = _index(spark, tables_dir)
     remaining = ix.unregister_documents(index, ix.gone_documents(registry, fetches))
     return remaining.documents
 
 
 def unregister_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary after removing words found in one document only: (word, word_id, df)."""
-    index = ix.build_index(*_inputs(spark, tables_dir))
+    index = _index(spark, tables_dir)
     remaining = ix.unregister_words(index, ix.single_document_words(index))
     df = remaining.postings.groupBy("word_id").agg(F.count(F.lit(1)).alias("df"))
     return remaining.words.join(df, "word_id", "left").select(
@@ -203,10 +213,14 @@ def unregister_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    registry, fetches = _inputs(spark, tables_dir)
-    links = ix.page_links(ix.latest_pages(registry, fetches))
-    return g.link_graph(registry, links)
+def _graph(spark: SparkSession, tables_dir: str, reused: bool = False) -> tuple[DataFrame, DataFrame]:
+    registry = load_registry(spark, tables_dir)
+    links = ix.page_links(_parsed(spark, tables_dir))
+    edges, vertices = g.link_graph(registry, links)
+    if not reused:
+        return edges, vertices
+    edges = durable(edges)
+    return edges, durable(g.vertices_of(registry, edges))
 
 
 def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,8 +229,7 @@ def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
-    edges, vertices = _graph(spark, tables_dir)
-    vertices = vertices.cache()
+    edges, vertices = _graph(spark, tables_dir, reused=True)
     if method == "power":
         ranks = g.pagerank(vertices, edges, g.PAGERANK_ROUNDS)
     else:
@@ -242,11 +255,11 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def min_id_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest document id spread along links for five rounds."""
-    edges, vertices = _graph(spark, tables_dir)
+    edges, vertices = _graph(spark, tables_dir, reused=True)
     return g.min_label_spread(vertices, edges, 5)
 
 
 def propagate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weakly connected components of the link graph: (doc_id, component = smallest doc_id)."""
-    edges, vertices = _graph(spark, tables_dir)
+    edges, vertices = _graph(spark, tables_dir, reused=True)
     return g.connected_components(vertices, edges)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,7 +43,12 @@ def durable(df: DataFrame) -> DataFrame:
     number rows call it so the numbering cannot change when a lost task is recomputed.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a checkpoint re-runs the plan, which would otherwise run twice.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 _SHIPPED: set[str] = set()
