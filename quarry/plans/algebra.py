@@ -61,3 +61,33 @@ def synthetic_targets(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     """Planted targets 1.5 + w·x + e for the training features."""
     targets, _ = rg.synthetic_targets(_samples(spark, tables_dir), seed)
     return targets
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+MATRIX_TRANSPOSE_SQL = "SELECT CAST(j AS BIGINT) AS i, CAST(i AS BIGINT) AS j, value FROM lhs_cells"
+
+MATRIX_MULTIPLY_SQL = """
+WITH product AS (
+  SELECT a.i, b.k, sum(a.value * b.value) AS value
+  FROM lhs_cells a JOIN rhs_cells b ON a.j = b.j GROUP BY a.i, b.k)
+SELECT r.i, c.k, coalesce(p.value, 0.0) AS value
+FROM (SELECT DISTINCT i FROM lhs_cells) r CROSS JOIN (SELECT DISTINCT k FROM rhs_cells) c
+LEFT JOIN product p ON p.i = r.i AND p.k = c.k
+"""
+
+ADD_INTERCEPT_SQL = "SELECT row_id, list_prepend(1.0::DOUBLE, features) AS features, label FROM sample_features"
+
+MATRIX_RESHAPE_SQL = """
+SELECT 'features' AS matrix, row_id AS i, CAST(n - 1 AS INTEGER) AS j, features[n] AS value
+FROM sample_features, LATERAL (SELECT unnest(generate_series(1, len(features))) AS n)
+UNION ALL
+SELECT 'label', row_id, 0, label FROM sample_features WHERE label IS NOT NULL
+"""
+
+GRAM_MATRIX_SQL = """
+WITH x AS (SELECT list_prepend(1.0::DOUBLE, features) AS x, label FROM sample_features WHERE label IS NOT NULL)
+SELECT CAST(a AS INTEGER) AS a, CAST(b AS INTEGER) AS b,
+       sum(x[a + 1] * CASE WHEN b = len(x) THEN label ELSE x[b + 1] END) AS value
+FROM x, range(0, 31) ra(a), range(0, 32) rb(b)
+GROUP BY a, b
+"""

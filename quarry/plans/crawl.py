@@ -263,3 +263,19 @@ def propagate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weakly connected components of the link graph: (doc_id, component = smallest doc_id)."""
     edges, vertices = _graph(spark, tables_dir, reused=True)
     return g.connected_components(vertices, edges)
+
+
+# Reference SQL (DuckDB dialect) for the jobs that need no HTML parsing.
+FETCHED_PAGES_SQL = """
+SELECT doc_id, url, fetch_id, fetched_at FROM (
+  SELECT r.doc_id, r.url, f.fetch_id, f.fetched_at,
+         row_number() OVER (PARTITION BY r.doc_id ORDER BY f.fetched_at DESC, f.fetch_id DESC) AS n
+  FROM site_registry r JOIN page_fetches f ON f.url = r.url
+  WHERE f.status IS NOT NULL AND f.status < 400 AND f.html IS NOT NULL)
+WHERE n = 1
+"""
+
+HAS_DOCUMENTS_SQL = """
+SELECT s.submission_id, s.url, s.url IN (SELECT url FROM site_registry) AS registered
+FROM url_submissions s WHERE s.url IS NOT NULL
+"""

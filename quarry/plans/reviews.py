@@ -84,3 +84,122 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_mart(spark: SparkSession, tables_dir: str, source: str = "Spark", run_date: str = "2025-12-14") -> DataFrame:
     return ops.stamp_mart(helpful_reviews_raw(spark, tables_dir), source, run_date)
+
+
+# Reference SQL (DuckDB dialect) over ``game_reviews``, stating what the jobs above return.
+# White space as Python's str.strip() sees it, as an RE2 character class.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_STRIP = "regexp_replace(@C@, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_PLAIN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_LENIENT = (
+    "CASE WHEN regexp_full_match(@T@, '" + _PLAIN + "') THEN "
+    "CASE WHEN TRY_CAST(@T@ AS DOUBLE) IS NULL OR isinf(TRY_CAST(@T@ AS DOUBLE)) THEN NULL "
+    "ELSE TRY_CAST(trunc(TRY_CAST(@T@ AS DOUBLE)) AS BIGINT) END "
+    "WHEN regexp_full_match(lower(@T@), '[+-]?(inf|infinity)') THEN NULL ELSE 0 END"
+)
+_STRICT = (
+    "CASE WHEN regexp_full_match(regexp_replace(@C@, '^[ \\t\\n\\r\\x0B\\f]+|[ \\t\\n\\r\\x0B\\f]+$', '', 'g'), "
+    "'[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(@C@, '^[ \\t\\n\\r\\x0B\\f]+|[ \\t\\n\\r\\x0B\\f]+$', '', 'g') "
+    "AS INTEGER) END"
+)
+
+
+def _lenient_sql(c: str) -> str:
+    return _LENIENT.replace("@T@", _STRIP.replace("@C@", c))
+
+
+def _lenient_of_stripped(t: str) -> str:
+    return _LENIENT.replace("@T@", t)
+
+
+def _strict_sql(c: str) -> str:
+    return _STRICT.replace("@C@", c)
+
+
+def _clean_sql(c: str) -> str:
+    stripped = _STRIP.replace("@C@", f"coalesce({c}, '')")
+    return f"replace(replace(replace({stripped}, chr(9), ' '), chr(10), ' '), chr(13), '')"
+
+
+def _even(h: str, t: str) -> str:
+    return f"coalesce(CAST(printf('%.2f', {h}::DOUBLE / {t}::DOUBLE * 100) AS DOUBLE), 0.0)"
+
+
+def _half_up(h: str, t: str) -> str:
+    shortest = f"CAST({h}::DOUBLE / {t}::DOUBLE * 100 AS VARCHAR)"
+    return f"coalesce(CAST(round(CAST({shortest} AS DECIMAL(38, 12)), 2) AS DOUBLE), 0.0)"
+
+HELPFUL_REVIEWS_RAW_SQL = f"""
+SELECT app_id, app_name, count(*) AS total_reviews,
+       count(*) FILTER (WHERE helpful) AS helpful_reviews_count,
+       {_half_up("count(*) FILTER (WHERE helpful)", "count(*)")} AS helpful_percentage
+FROM (SELECT nullif(app_id, '') AS app_id, nullif(app_name, '') AS app_name,
+             coalesce(({_strict_sql("nullif(votes_helpful, '')")}) >= 3, false) AS helpful
+      FROM game_reviews)
+GROUP BY app_id, app_name
+"""
+
+HELPFUL_COUNTS_SQL = f"""
+SELECT app_id, app_name, count(*) AS total_reviews, count(*) FILTER (WHERE helpful) AS helpful_reviews_count
+FROM (SELECT nullif(app_id, '') AS app_id, nullif(app_name, '') AS app_name,
+             coalesce(({_lenient_sql("nullif(votes_helpful, '')")}) >= 3, false) AS helpful
+      FROM game_reviews)
+GROUP BY app_id, app_name
+"""
+
+HELPFUL_REVIEWS_FIRST_SQL = f"""
+WITH rows AS (
+  SELECT row_idx, nullif(app_id, '') AS app_id, nullif(app_name, '') AS app_name,
+         nullif(review_id, '') AS review_id,
+         coalesce(({_lenient_sql("nullif(votes_helpful, '')")}) >= 3, false) AS helpful
+  FROM game_reviews),
+firsts AS (
+  SELECT * FROM rows WHERE review_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY row_idx) = 1)
+SELECT app_id, app_name, count(*) AS total_reviews, count(*) FILTER (WHERE helpful) AS helpful_reviews_count,
+       {_even("count(*) FILTER (WHERE helpful)", "count(*)")} AS helpful_percentage
+FROM firsts GROUP BY app_id, app_name
+"""
+
+HELPFUL_REVIEWS_ANY_SQL = f"""
+WITH cleaned AS (
+  SELECT row_idx, {_clean_sql("app_id")} AS app_id, {_clean_sql("app_name")} AS app_name,
+         {_clean_sql("review_id")} AS review_id, {_clean_sql("votes_helpful")} AS votes
+  FROM game_reviews),
+valid AS (
+  SELECT *, coalesce(({_lenient_of_stripped("votes")}) >= 3, false) AS helpful FROM cleaned
+  WHERE app_id <> '' AND review_id <> ''
+    AND NOT (regexp_full_match(lower(votes), '[+-]?(inf|infinity)')
+             OR (regexp_full_match(votes, '{_PLAIN}')
+                 AND (TRY_CAST(votes AS DOUBLE) IS NULL OR isinf(TRY_CAST(votes AS DOUBLE)))))),
+per_review AS (
+  SELECT app_id, review_id, bool_or(helpful) AS helpful, max(row_idx) AS last_row_idx,
+         arg_max(app_name, row_idx) AS app_name
+  FROM valid GROUP BY app_id, review_id)
+SELECT app_id, arg_max(app_name, last_row_idx) AS app_name, count(*) AS total_reviews,
+       count(*) FILTER (WHERE helpful) AS helpful_reviews_count,
+       {_even("count(*) FILTER (WHERE helpful)", "count(*)")} AS helpful_percentage
+FROM per_review GROUP BY app_id
+"""
+
+PARSE_VOTES_SQL = f"""
+SELECT row_idx, votes_helpful, {_lenient_sql("votes_helpful")} AS lenient, {_strict_sql("votes_helpful")} AS strict
+FROM game_reviews
+"""
+
+FLAG_HELPFUL_SQL = f"""
+SELECT row_idx, coalesce(({_lenient_sql("votes_helpful")}) >= 3, false) AS is_helpful FROM game_reviews
+"""
+
+CLEAN_FIELDS_SQL = f"""
+SELECT row_idx, {_clean_sql("app_id")} AS app_id, {_clean_sql("app_name")} AS app_name,
+       {_clean_sql("review_id")} AS review_id, {_clean_sql("votes_helpful")} AS votes_helpful
+FROM game_reviews
+"""
+
+RANK_APPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY helpful_reviews_count DESC, helpful_percentage DESC,
+                              app_name ASC NULLS FIRST, app_id ASC NULLS FIRST) AS INTEGER) AS rank, *
+FROM ({HELPFUL_REVIEWS_RAW_SQL})
+ORDER BY rank LIMIT 10
+"""
