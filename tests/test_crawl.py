@@ -154,3 +154,45 @@ def test_pagerank_matches_power_iteration_on_crawl(spark, sf_small):
         r = (1 - 0.85) / n + 0.85 * r[out == 0].sum() / n + 0.85 * (m @ share)
     assert max(abs(ranks[d] - r[pos[d]]) for d in ids) < 1e-10
     assert sum(ranks.values()) == pytest.approx(1.0)
+
+
+def _brute_force_search(counts, n_docs, queries, repeats):
+    import math
+    import re
+
+    df = {}
+    for (doc, word), _tf in counts.items():
+        df[word] = df.get(word, 0) + 1
+    by_word = {}
+    for (doc, word), tf in counts.items():
+        by_word.setdefault(word, []).append((doc, tf))
+    answers = {}
+    for qid, text, size in queries:
+        k = 10 if size is None else size
+        terms = re.findall("[а-яa-z0-9]+", (text or "").lower())
+        if repeats == "once":
+            terms = list(dict.fromkeys(terms))
+        if k <= 0 or not terms:
+            continue
+        scores = {}
+        for t in terms:
+            for doc, tf in by_word.get(t, []):
+                scores[doc] = scores.get(doc, 0.0) + tf * math.log(n_docs / df[t])
+        ranked = sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:k]
+        for rank, (doc, score) in enumerate(ranked, start=1):
+            answers[(qid, rank)] = (doc, round(score, 6))
+    return answers
+
+
+@pytest.mark.parametrize("repeats", ["count", "once"])
+def test_search_matches_brute_force(spark, sf_small, repeats):
+    counts = {(r.doc_id, r.word): r.tf for r in plans.term_counts(spark, sf_small).collect()}
+    n_docs = spark.read.parquet(f"{sf_small}/site_registry.parquet").count()
+    queries = [
+        (r.query_id, r.query_text, r.result_size)
+        for r in spark.read.parquet(f"{sf_small}/search_queries.parquet").collect()
+    ]
+    expected = _brute_force_search(counts, n_docs, queries, repeats)
+    job = plans.search_taat if repeats == "count" else plans.search_daat
+    got = {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 6)) for r in job(spark, sf_small).collect()}
+    assert got == expected
