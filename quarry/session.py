@@ -51,6 +51,23 @@ def durable(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def durable_with_stats(df: DataFrame, *aggs) -> tuple[DataFrame, object]:
+    """Checkpoint ``df`` and compute one row of aggregates over it in the same pass.
+
+    Iterative jobs need a few scalars per round (active vertices, dangling mass...). The
+    aggregate is the action that computes and caches the round; the checkpoint is then written
+    from the cached blocks, so the round's plan runs once.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = cached.agg(*aggs).first()
+        checkpointed = cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+    return checkpointed, stats
+
+
 _SHIPPED: set[str] = set()
 
 

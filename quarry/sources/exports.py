@@ -61,6 +61,8 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     data_nos.append(None)
                 widths.append(len(record))
                 fields.append(record)
+        if not ids:
+            continue
         yield pd.DataFrame(
             {
                 "export_id": pd.Series(ids, dtype="int64"),
@@ -72,13 +74,27 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def spread_files(exports: DataFrame) -> DataFrame:
+    """Give parsing at least one task per file, up to the cluster's parallelism.
+
+    Many export files can sit in one Parquet row group, which Spark reads as one task; then the
+    files are hash-spread by id first. Large tables already arrive in enough partitions and are
+    left as they are (no shuffle of file bodies).
+    """
+    files = exports.select("export_id", "body")
+    target = min(files.count(), exports.sparkSession.sparkContext.defaultParallelism)
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target, "export_id")
+    return files
+
+
 def export_records(exports: DataFrame) -> DataFrame:
     """Every record of every export file.
 
     ``record_no`` counts all records from 1, blank lines included; ``data_no`` counts only
     non-blank records and is null for a blank line.
     """
-    return exports.select("export_id", "body").mapInPandas(_records, RECORD_SCHEMA)
+    return spread_files(exports).mapInPandas(_records, RECORD_SCHEMA)
 
 
 def _field(pos: int):

@@ -182,3 +182,23 @@ def test_approx_within_tolerance(spark, sf_small):
     approx = {r.app_id: r.approx_reviews for r in plans.approx_distinct_reviews(spark, sf_small).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - v) <= 0.15 * v for k, v in exact.items())
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_small):
+    reviews = plans.load_reviews(spark, sf_small)
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            shuffled = reviews.repartition(int(parts))
+            results.append(
+                [
+                    sorted(map(tuple, ops.any_copy_stats(shuffled).collect()), key=repr),
+                    sorted(map(tuple, ops.first_copy_stats(shuffled).collect()), key=repr),
+                    sorted(map(tuple, ops.helpful_report_lines(ops.first_copy_stats(shuffled)).collect())),
+                ]
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert results[0] == results[1]
