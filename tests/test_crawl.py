@@ -196,3 +196,38 @@ def test_search_matches_brute_force(spark, sf_small, repeats):
     job = plans.search_taat if repeats == "count" else plans.search_daat
     got = {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 6)) for r in job(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_halted_vertices_stay_halted(spark):
+    # Vertex 1 halts after its first update; later messages must not change or wake it.
+    vertices = spark.createDataFrame([(1, 0, True), (2, 0, True)], "id bigint, value bigint, active boolean")
+    edges = spark.createDataFrame([(2, 1), (1, 2)], "src bigint, dst bigint")
+    final = g.propagate(
+        vertices,
+        edges,
+        send=lambda: F.lit(1).cast("bigint"),
+        combine=F.sum,
+        update=lambda value, msg, _g, _r: (value + F.coalesce(msg, F.lit(0)), F.col("id") != 1),
+        max_rounds=4,
+    )
+    got = {r.id: (r.value, r.active) for r in final.collect()}
+    # Vertex 1 keeps its value although vertex 2 sends to it every round; halted, it sends nothing.
+    assert got == {1: (1, False), 2: (1, True)}
+
+
+def test_registration_is_idempotent(spark):
+    from quarry.operators import index as ix
+
+    registry = spark.createDataFrame([(5, "https://a.example/"), (9, "https://b.example/")], "doc_id bigint, url string")
+    # Made-up submissions: repeats, a case variant, a trailing space and a null.
+    subs = spark.createDataFrame(
+        [("https://a.example/",), ("HTTPS://a.example/",), ("https://c.example/ ",), ("https://c.example/ ",), (None,)],
+        "url string",
+    )
+    first = ix.register_urls(registry, subs)
+    rows = {r.url: (r.doc_id, r.is_new) for r in first.collect()}
+    assert rows["https://a.example/"] == (5, False) and rows["https://b.example/"] == (9, False)
+    new_ids = {v[0] for k, v in rows.items() if v[1]}
+    assert len(new_ids) == 2 and min(new_ids) > 9
+    again = ix.register_urls(first.select("doc_id", "url"), subs)
+    assert again.where("is_new").count() == 0 and again.count() == first.count()
