@@ -53,8 +53,13 @@ def multiply(a: DataFrame, b: DataFrame, fill_zeros: bool = True) -> DataFrame:
         return product
     rows = a.select("i").distinct()
     cols = b.select("k").distinct()
-    n_rows, n_cols = rows.count(), cols.count()
-    if product.count() == n_rows * n_cols:
+    n_cols = cols.count()
+    # When every row j of B holds every column k, each row of A (it has at least one cell)
+    # reaches every column, so no output cell is empty. The test reads only B.
+    sparse_rows = (
+        b.groupBy("j").agg(F.countDistinct("k").alias("_n")).where(F.col("_n") < n_cols).limit(1).count()
+    )
+    if sparse_rows == 0:
         return product
     if n_cols > MAX_FILL_COLUMNS:
         raise ValueError(f"{n_cols} output columns are too many to fill with zeros; use fill_zeros=False")
