@@ -7,7 +7,7 @@ shuffles both sides on the inner index. Absent cells are zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of distinct output columns for which missing product cells are filled with
@@ -97,3 +97,22 @@ def column_to_vector(cells: DataFrame, id_col: str = "i", value_col: str = "valu
     if cells.where(F.col("j") != 0).limit(1).count():
         raise ShapeError("only a matrix of width 1 turns back into a vector")
     return cells.select(F.col("i").alias(id_col), F.col("value").alias(value_col))
+
+
+def seeded_uniform(seed: int, *keys: str) -> Column:
+    """A uniform value in [0, 1) hashed from (seed, keys); the same for any partitioning."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys]))
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(2**52))
+
+
+def random_cells(positions: DataFrame, low: float = 0.0, high: float = 1.0, seed: int = 42) -> DataFrame:
+    """(i, j, value) with a seeded uniform value in [low, high) at every (i, j) of ``positions``."""
+    u = seeded_uniform(seed, "i", "j")
+    return positions.select("i", "j", (F.lit(low) + F.lit(high - low) * u).alias("value"))
+
+
+def random_matrix(spark, rows: int, cols: int, low: float = 0.0, high: float = 1.0, seed: int = 42) -> DataFrame:
+    """A dense rows × cols matrix of seeded uniform cells, generated in parallel."""
+    ids = spark.range(rows * cols)
+    positions = ids.select((F.col("id") / cols).cast("bigint").alias("i"), (F.col("id") % cols).alias("j"))
+    return random_cells(positions, low, high, seed)

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.matrix import seeded_uniform
+
 GRAM_SCHEMA = "a int, b int, value double"
 
 
@@ -118,12 +120,6 @@ def planted_weights(width: int, seed: int = 42, low: float = -2.0, high: float =
     return np.random.default_rng(seed).uniform(low, high, width)
 
 
-def hashed_uniform(seed: int, key: Column) -> Column:
-    """A uniform value in [0, 1) from a hash of (seed, key): independent of partitioning."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(2**52))
-
-
 def synthetic_targets(
     rows: DataFrame, seed: int = 42, bias: float = 1.5, noise: float = 0.05, features: str = "features"
 ) -> tuple[DataFrame, np.ndarray]:
@@ -131,5 +127,5 @@ def synthetic_targets(
     width = rows.agg(F.max(F.size(features))).first()[0] or 0
     w = planted_weights(width, seed)
     signal = linear_score(F.col(features), (bias, *map(float, w)), True)
-    e = (hashed_uniform(seed, F.col("row_id")) * F.lit(2.0) - F.lit(1.0)) * F.lit(noise)
+    e = (seeded_uniform(seed, "row_id") * F.lit(2.0) - F.lit(1.0)) * F.lit(noise)
     return rows.select("row_id", (signal + e).alias("target")), w

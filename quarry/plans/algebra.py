@@ -37,6 +37,12 @@ def matrix_reshape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.unionByName(labels)
 
 
+def random_matrix(spark: SparkSession, tables_dir: str, seed: int = 92133) -> DataFrame:
+    """A seeded uniform matrix in [0, 10) with the cell positions of the left matrix."""
+    positions = read_table(spark, tables_dir, "lhs_cells").select("i", "j")
+    return mx.random_cells(positions, 0.0, 10.0, seed).select("i", F.col("j").cast("int").alias("j"), "value")
+
+
 def add_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.add_intercept(_samples(spark, tables_dir))
 

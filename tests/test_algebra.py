@@ -100,3 +100,13 @@ def test_planted_weights_recovered(spark):
     assert np.allclose(fit.weights[1:], w, atol=0.03)
     gram = {(r.a, r.b): r.value for r in rg.gram_matrix(rg.add_intercept(labelled)).collect()}
     assert gram[(0, 0)] == 400.0 and gram[(1, 2)] == pytest.approx(gram[(2, 1)])
+
+
+def test_random_matrix_is_seeded_and_bounded(spark):
+    m1 = {(r.i, r.j): r.value for r in mx.random_matrix(spark, 40, 25, -2.0, 2.0, seed=5).collect()}
+    again = mx.random_matrix(spark, 40, 25, -2.0, 2.0, seed=5).repartition(7)
+    m2 = {(r.i, r.j): r.value for r in again.collect()}
+    other = {(r.i, r.j): r.value for r in mx.random_matrix(spark, 40, 25, -2.0, 2.0, seed=6).collect()}
+    assert m1 == m2 and len(m1) == 1000 and m1 != other
+    values = np.array(list(m1.values()))
+    assert values.min() >= -2.0 and values.max() < 2.0 and abs(values.mean()) < 0.15

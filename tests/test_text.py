@@ -40,3 +40,17 @@ def test_link_resolution():
 def test_whitespace_collapses():
     text, _ = parse_page("u", "<p> a&nbsp;&nbsp;b\t\n</p>  <p>c </p>")
     assert text == "a b c"
+
+
+def test_tokens_match_python_regex_on_crawl(spark, sf_small):
+    import re
+
+    from quarry.plans import crawl
+
+    texts = {r.doc_id: r.text for r in crawl.page_text(spark, sf_small).collect()}
+    got = {}
+    for r in crawl.tokenize(spark, sf_small).collect():
+        got.setdefault(r.doc_id, []).append((r.position, r.token))
+    for doc, text in texts.items():
+        expected = re.findall("[а-яa-z0-9]+", text.lower())
+        assert [t for _, t in sorted(got.get(doc, []))] == expected
