@@ -1,15 +1,18 @@
 """Any-copy review statistics maintained while review rows arrive as a stream.
 
-Each micro-batch is processed by ``foreachBatch`` against durable state kept in Parquet:
-
-* ``reviews/batch=<id>`` - the batch's (app_id, review_id) rows: helpful flag, latest row and
-  its name. Earlier batches are looked up only for the review ids of the current batch.
-* ``games/batch=<id>`` - the complete per-game statistics after the batch (one row per game),
-  the published result.
-
-A batch reads only state from lower batch ids and overwrites its own folders, so a batch that
-Structured Streaming replays after a failure produces the same files; together with the
-stream checkpoint this gives exactly-once results across stops and restarts.
+The stream keeps its per-review memory in Structured Streaming's state store, so a batch
+costs work in proportion to its own rows, not to everything seen before:
+
+* ``dropDuplicates(app_id, review_id)`` over the valid rows passes each review's first
+  sighting once: +1 to its game's total;
+* the same over the helpful rows passes the first helpful copy once: +1 to the helpful count;
+* every valid row also passes (statelessly) with its row_idx and name, so the game keeps the
+  name of its latest row.
+
+``foreachBatch`` folds each batch's deltas into the per-game table (one row per game) and
+publishes it as ``games/batch=<id>``. State, offsets and the batch id advance together in the
+stream checkpoint, and a replayed batch rewrites its own folder from the previous version, so
+stops and restarts neither lose nor double count rows.
 """
 
 from __future__ import annotations
@@ -34,15 +37,27 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-class ReviewStatsState:
-    """The durable state of the stream below ``state_dir``."""
+def review_deltas(rows: DataFrame) -> DataFrame:
+    """Per valid row: (app_id, d_total, d_helpful, row_idx, app_name) contributions."""
+    valid = ops.valid_any(rows).withColumn("is_helpful", is_helpful(lenient_votes("votes_helpful")))
+    firsts = valid.dropDuplicates(KEYS).select(
+        "app_id", F.lit(1).alias("d_total"), F.lit(0).alias("d_helpful"), "row_idx", "app_name"
+    )
+    helpful = valid.where("is_helpful").dropDuplicates(KEYS).select(
+        "app_id", F.lit(0).alias("d_total"), F.lit(1).alias("d_helpful"), "row_idx", "app_name"
+    )
+    names = valid.select("app_id", F.lit(0).alias("d_total"), F.lit(0).alias("d_helpful"), "row_idx", "app_name")
+    return firsts.unionByName(helpful).unionByName(names)
+
+
+class GameTable:
+    """Per-game statistics published after every batch below ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
-        self.reviews_dir = f"{state_dir.rstrip('/')}/reviews"
         self.games_dir = f"{state_dir.rstrip('/')}/games"
 
-    def previous_games(self, batch_id: int) -> DataFrame:
+    def before(self, batch_id: int) -> DataFrame:
         games = _read(self.spark, self.games_dir)
         if games is None:
             return self.spark.createDataFrame([], GAME_SCHEMA)
@@ -52,37 +67,16 @@ class ReviewStatsState:
             return self.spark.createDataFrame([], GAME_SCHEMA)
         return older.where(F.col("batch") == last).drop("batch")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = ops.valid_any(batch).withColumn(
-            "is_helpful", is_helpful(lenient_votes("votes_helpful"))
-        )
-        per_review = ops.dedup_any_rows(rows, "row_idx").persist()
-        try:
-            self._apply(per_review, batch_id)
-        finally:
-            per_review.unpersist()
-
-    def _apply(self, per_review: DataFrame, batch_id: int) -> None:
-        seen = _read(self.spark, self.reviews_dir)
-        if seen is not None:
-            prior = (
-                seen.where(F.col("batch") < batch_id)
-                .join(per_review.select(*KEYS), KEYS, "left_semi")
-                .groupBy(*KEYS)
-                .agg(F.bool_or("is_helpful").alias("was_helpful"))
-            )
-            delta = per_review.join(prior, KEYS, "left")
-        else:
-            delta = per_review.withColumn("was_helpful", F.lit(None).cast("boolean"))
-        game_delta = delta.groupBy("app_id").agg(
-            F.count_if(F.col("was_helpful").isNull()).alias("d_total"),
-            F.count_if(F.col("is_helpful") & ~F.coalesce(F.col("was_helpful"), F.lit(False))).alias("d_helpful"),
-            F.max_by("app_name", "last_row_idx").alias("d_name"),
-            F.max("last_row_idx").alias("d_last"),
+    def apply(self, deltas: DataFrame, batch_id: int) -> None:
+        per_game = deltas.groupBy("app_id").agg(
+            F.sum("d_total").alias("d_total"),
+            F.sum("d_helpful").alias("d_helpful"),
+            F.max_by("app_name", "row_idx").alias("d_name"),
+            F.max("row_idx").alias("d_last"),
         )
-        prev = self.previous_games(batch_id)
+        prev = self.before(batch_id)
         newer = F.coalesce(F.col("d_last") > F.col("last_row_idx"), F.col("last_row_idx").isNull())
-        games = prev.join(game_delta, "app_id", "full_outer").select(
+        games = prev.join(per_game, "app_id", "full_outer").select(
             "app_id",
             F.when(newer, F.col("d_name")).otherwise(F.col("app_name")).alias("app_name"),
             F.greatest("last_row_idx", "d_last").alias("last_row_idx"),
@@ -91,17 +85,15 @@ class ReviewStatsState:
                 "helpful_reviews_count"
             ),
         )
-        per_review.write.mode("overwrite").parquet(f"{self.reviews_dir}/batch={batch_id}")
         games.write.mode("overwrite").parquet(f"{self.games_dir}/batch={batch_id}")
 
     def latest(self) -> DataFrame:
         """The statistics published after the last committed batch."""
-        games = self.previous_games(1 << 62)
-        return games.select(
+        return self.before(1 << 62).select(
             "app_id",
             "app_name",
-            "total_reviews",
-            "helpful_reviews_count",
+            F.col("total_reviews").cast("bigint").alias("total_reviews"),
+            F.col("helpful_reviews_count").cast("bigint").alias("helpful_reviews_count"),
             pct_even("helpful_reviews_count", "total_reviews").alias("helpful_percentage"),
         )
 
@@ -118,16 +110,16 @@ def review_source(
 
 def run_review_stream(source: DataFrame, state_dir: str) -> DataFrame:
     """Process everything available in ``source`` and return the published statistics."""
-    spark = source.sparkSession
-    state = ReviewStatsState(spark, state_dir)
+    table = GameTable(source.sparkSession, state_dir)
     query = (
-        source.writeStream.foreachBatch(state.process)
+        review_deltas(source)
+        .writeStream.foreachBatch(table.apply)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return state.latest()
+    return table.latest()
 
 
 def helpful_reviews_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
