@@ -44,6 +44,7 @@ def random_matrix(spark: SparkSession, tables_dir: str, seed: int = 92133) -> Da
 
 
 def add_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with 1.0 prepended to their features."""
     return rg.add_intercept(_samples(spark, tables_dir))
 
 

@@ -60,26 +60,31 @@ def has_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of each registered document's latest successful page."""
     return _parsed(spark, tables_dir).select("doc_id", "text")
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each page text with their positions."""
     return ix.page_tokens(_parsed(spark, tables_dir)).select(
         "doc_id", F.col("position").cast("int").alias("position"), "token"
     )
 
 
 def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved links of each page with their positions, repeats kept."""
     return ix.page_links(_parsed(spark, tables_dir)).select(
         "doc_id", F.col("position").cast("int").alias("position"), "url"
     )
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw term frequency of every word in every indexed document."""
     return ix.term_counts(_parsed(spark, tables_dir))
 
 
 def term_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequency and ln(N / df) of every indexed word."""
     registry = load_registry(spark, tables_dir)
     counts = ix.term_counts(_parsed(spark, tables_dir))
     return ix.term_idf(counts, registry.count())
@@ -104,6 +109,7 @@ def index_tables_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word, its posting list of (doc_id, tf) sorted by doc_id."""
     index = _index(spark, tables_dir)
     return ix.inverted_index(ix.postings_by_word(index))
 
@@ -224,6 +230,7 @@ def _graph(spark: SparkSession, tables_dir: str, reused: bool = False) -> tuple[
 
 
 def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges between registered documents with link counts and out-degrees."""
     edges, _ = _graph(spark, tables_dir)
     return edges
 

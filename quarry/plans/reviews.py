@@ -34,34 +34,42 @@ def helpful_reviews_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's four fields cleaned as the positional mapper does."""
     return ops.clean_fields(load_reviews(spark, tables_dir))
 
 
 def parse_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's vote text with its lenient and strict readings."""
     return ops.parse_votes(load_reviews(spark, tables_dir))
 
 
 def valid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows passing the first-copy and the any-copy validity rules, tagged by policy."""
     return ops.valid_reviews(load_reviews(spark, tables_dir))
 
 
 def flag_helpful(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row flagged helpful when its lenient votes reach 3."""
     return ops.flag_helpful(load_reviews(spark, tables_dir))
 
 
 def helpful_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-policy groups with the helpful share under both rounding rules."""
     return ops.helpful_percentage(load_reviews(spark, tables_dir))
 
 
 def dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first row of every review id in file order, with its number of copies."""
     return ops.dedup_first(load_reviews(spark, tables_dir))
 
 
 def dedup_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned row per (game, review id), helpful if any copy is."""
     return ops.dedup_any(load_reviews(spark, tables_dir))
 
 
 def helpful_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and leniently helpful rows per exact (app_id, app_name)."""
     return ops.helpful_counts(load_reviews(spark, tables_dir))
 
 
@@ -71,18 +79,22 @@ def rank_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact text line per game of the any-copy statistics."""
     return ops.report_lines(helpful_reviews_any(spark, tables_dir))
 
 
 def helpful_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text report of the first-copy statistics in ranking order."""
     return ops.helpful_report_lines(helpful_reviews_first(spark, tables_dir))
 
 
 def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game, an HLL estimate of its distinct cleaned review ids."""
     return ops.approx_distinct_reviews(load_reviews(spark, tables_dir))
 
 
 def stamp_mart(spark: SparkSession, tables_dir: str, source: str = "Spark", run_date: str = "2025-12-14") -> DataFrame:
+    """Raw statistics tagged with a source name and calculation date."""
     return ops.stamp_mart(helpful_reviews_raw(spark, tables_dir), source, run_date)
 
 

@@ -231,3 +231,52 @@ def test_registration_is_idempotent(spark):
     assert len(new_ids) == 2 and min(new_ids) > 9
     again = ix.register_urls(first.select("doc_id", "url"), subs)
     assert again.where("is_new").count() == 0 and again.count() == first.count()
+
+
+@pytest.fixture(scope="module")
+def churn_tables():
+    # Made-up crawl: doc 1 goes away (404 after a good fetch), doc 2 is fetched twice with the
+    # same links, doc 3 is never fetched, and an unregistered URL is fetched.
+    page = '<p>alpha beta</p><a href="/2">two</a><a href="https://s.example/3">three</a><a href="#x">self</a>'
+    fetches = _fetches(
+        [
+            (10, "https://s.example/1", 1, 200, "<p>gone soon</p>"),
+            (11, "https://s.example/1", 5, 404, "<p>not found</p>"),
+            (20, "https://s.example/2", 2, 200, page),
+            (21, "https://s.example/2", 6, 200, page),
+            (30, "https://other.example/", 3, 200, "<p>unregistered</p>"),
+        ]
+    )
+    return table_dir(site_registry=_registry(3), page_fetches=fetches)
+
+
+def test_unregister_and_append(spark, churn_tables):
+    remaining = sorted(r.doc_id for r in plans.unregister_documents(spark, churn_tables).collect())
+    assert remaining == [2, 3]
+    links = {(r.from_doc_id, r.to_url): r.copies for r in plans.append_links(spark, churn_tables).collect()}
+    assert links == {
+        (2, "https://s.example/2"): 2,
+        (2, "https://s.example/3"): 2,
+        (2, "https://s.example/2#x"): 2,
+    }
+    edges = {(r.src, r.dst): (r.links, r.out_degree) for r in plans.link_graph(spark, churn_tables).collect()}
+    assert edges == {(2, 2): (1, 2), (2, 3): (1, 2)}
+
+
+def test_index_stream_ignores_older_late_fetch(spark, scratch_dir):
+    import os
+
+    from quarry.streaming import index_stream
+
+    registry = spark.createDataFrame([(1, "https://s.example/1")], "doc_id bigint, url string")
+    newer = _fetches([(2, "https://s.example/1", 9, 200, "<p>new words</p>")])
+    older = _fetches([(1, "https://s.example/1", 1, 200, "<p>old text</p>")])
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    state = os.path.join(scratch_dir, "state")
+    newer.to_parquet(os.path.join(folder, "a.parquet"), index=False, coerce_timestamps="us")
+    schema = spark.read.parquet(os.path.join(folder, "a.parquet")).schema
+    index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema), registry, state)
+    older.to_parquet(os.path.join(folder, "b.parquet"), index=False, coerce_timestamps="us")
+    got = index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema), registry, state)
+    assert sorted((r.word, r.tf) for r in got.collect()) == [("new", 1), ("words", 1)]
