@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,8 @@ RECORD_SCHEMA = (
 # Zero-based positions of the four fields the review jobs use, and the minimum record width.
 FIELD_POSITIONS = {"app_id": 1, "app_name": 2, "review_id": 3, "votes_helpful": 9}
 MIN_FIELDS = 10
+_BARE_CR = re.compile("\r(?!\n)")
+_CR_STANDIN = "\ue000"
 # Allow fields up to 1 GiB: a review body can be long, and a record must never be split.
 csv.field_size_limit(1 << 30)
 
@@ -34,16 +37,22 @@ def split_records(body: bytes) -> Iterator[list[str]]:
     Invalid UTF-8 becomes U+FFFD. A blank line yields an empty list.
     """
     text = body.decode("utf-8", errors="replace")
+    # Python's reader would end a record at a bare CR; only LF and CRLF do here, so a CR not
+    # followed by LF is carried through the reader as a private-use character and restored.
+    protect = "\r" in text and _CR_STANDIN not in text
+    if protect:
+        text = _BARE_CR.sub(_CR_STANDIN, text)
     # newline="\n" ends physical lines only at LF; the reader drops a CR before it.
     reader = csv.reader(io.StringIO(text, newline="\n"))
     while True:
         try:
-            yield next(reader)
+            record = next(reader)
         except StopIteration:
             return
         except csv.Error:
-            # A bare CR inside an unquoted field: the rest of that line is not a record.
+            # Only possible for a bare CR when the stand-in character occurs in the file itself.
             continue
+        yield [f.replace(_CR_STANDIN, "\r") for f in record] if protect else record
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

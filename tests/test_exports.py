@@ -82,3 +82,10 @@ def test_export_statistics(spark):
     folder = table_dir(review_exports=_exports())
     got = {r.app_id: (r.total_reviews, r.helpful_reviews_count) for r in plans.helpful_reviews_exports(spark, folder).collect()}
     assert got == {"10": (2, 1), "0730": (1, 1), "20": (2, 1), "40": (1, 1)}
+
+
+def test_record_splitting_rules():
+    from quarry.sources.exports import split_records
+
+    body = b'h,app_id\r\n"a\r\nb",1\n\r\nx,2\ry,3\n"q""uote",4'
+    assert list(split_records(body)) == [["h", "app_id"], ["a\r\nb", "1"], [], ["x", "2\ry", "3"], ['q"uote', "4"]]
