@@ -67,3 +67,12 @@ def test_number_in_order_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     got = number_in_order(df, [F.col("v").desc()], "pos").collect()
     assert sorted((r.pos, r.v) for r in got) == [(n + 1, 4999 - n) for n in range(5000)]
+
+
+def test_mart_report_matches_ranking(spark, sf_small):
+    reviews = load_reviews(spark, sf_small)
+    mart = wf.build_marts(reviews, "2025-12-14")
+    report = wf.mart_report(mart).where("source = 'Spark'").orderBy("rank")
+    ranked = ops.rank_apps(ops.raw_stats(reviews), 10).orderBy("rank")
+    cols = ["app_id", "app_name", "total_reviews", "helpful_reviews_count", "helpful_percentage"]
+    assert [tuple(r) for r in report.select("rank", *cols).collect()] == [tuple(r) for r in ranked.select("rank", *cols).collect()]
