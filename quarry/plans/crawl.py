@@ -286,3 +286,23 @@ HAS_DOCUMENTS_SQL = """
 SELECT s.submission_id, s.url, s.url IN (SELECT url FROM site_registry) AS registered
 FROM url_submissions s WHERE s.url IS NOT NULL
 """
+
+
+def search_saved_index(spark: SparkSession, index_dir: str, queries: DataFrame, repeats: str = "count") -> DataFrame:
+    """Answer ``queries`` (query_id, query_text, result_size) from index tables saved below ``index_dir``.
+
+    Only the postings of the words the queries use are read.
+    """
+    index = index_tables.read_index(spark, index_dir)
+    n_documents = index.documents.count()
+    terms = queries.select(F.explode(tokens("query_text")).alias("word"))
+    weighted = se.weighted_postings_for_terms(index.words, index.postings, terms, n_documents)
+    return se.search(queries, weighted, index.documents, repeats)
+
+
+def search_taat_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """search_taat answered from index tables saved to (and reloaded from) a fresh folder."""
+    out_dir = scratch_path(spark, "index")
+    build_and_save_index(spark, tables_dir, out_dir)
+    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
+    return search_saved_index(spark, out_dir, queries, "count")

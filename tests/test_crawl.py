@@ -280,3 +280,9 @@ def test_index_stream_ignores_older_late_fetch(spark, scratch_dir):
     older.to_parquet(os.path.join(folder, "b.parquet"), index=False, coerce_timestamps="us")
     got = index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema), registry, state)
     assert sorted((r.word, r.tf) for r in got.collect()) == [("new", 1), ("words", 1)]
+
+
+def test_saved_index_search_equals_direct_search(spark, sf_small):
+    direct = plans.search_taat(spark, sf_small)
+    saved = plans.search_taat_saved(spark, sf_small)
+    assert direct.exceptAll(saved).count() == 0 and saved.exceptAll(direct).count() == 0
