@@ -68,6 +68,21 @@ def durable_with_stats(df: DataFrame, *aggs) -> tuple[DataFrame, object]:
     return checkpointed, stats
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) from which a file stream reads the table ``name``.
+
+    A table stored as a folder of part files is streamed as that folder; a table stored as a
+    single ``<name>.parquet`` file is streamed from its folder, filtered to that file name.
+    """
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table, "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
 _SHIPPED: set[str] = set()
 
 

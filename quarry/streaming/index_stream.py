@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators import index as ix
-from quarry.session import read_table, scratch_path
+from quarry.session import read_table, scratch_path, stream_location
 
 VERSION = ["fetched_at", "fetch_id"]
 
@@ -100,5 +100,6 @@ def index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``page_fetches`` from the tables folder into fresh state; return the postings."""
     registry = read_table(spark, tables_dir, "site_registry")
     schema = read_table(spark, tables_dir, "page_fetches").schema
-    source = fetch_source(spark, tables_dir, schema, "page_fetches.parquet")
+    folder, glob = stream_location(spark, tables_dir, "page_fetches")
+    source = fetch_source(spark, folder, schema, glob)
     return run_index_stream(source, registry, scratch_path(spark, "index-stream"))

@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry.functions.reviews import is_helpful, lenient_votes, pct_even
 from quarry.operators import reviews as ops
 from quarry.plans.reviews import REVIEW_COLUMNS
-from quarry.session import read_table, scratch_path
+from quarry.session import read_table, scratch_path, stream_location
 
 KEYS = ["app_id", "review_id"]
 GAME_SCHEMA = "app_id string, app_name string, last_row_idx bigint, total_reviews bigint, helpful_reviews_count bigint"
@@ -125,5 +125,6 @@ def run_review_stream(source: DataFrame, state_dir: str) -> DataFrame:
 def helpful_reviews_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``game_reviews`` from the tables folder into fresh state; return the final statistics."""
     schema = read_table(spark, tables_dir, "game_reviews").schema
-    source = review_source(spark, tables_dir, schema, "game_reviews.parquet")
+    folder, glob = stream_location(spark, tables_dir, "game_reviews")
+    source = review_source(spark, folder, schema, glob)
     return run_review_stream(source, scratch_path(spark, "review-stream"))
