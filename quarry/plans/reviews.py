@@ -215,3 +215,70 @@ SELECT CAST(row_number() OVER (ORDER BY helpful_reviews_count DESC, helpful_perc
 FROM ({HELPFUL_REVIEWS_RAW_SQL})
 ORDER BY rank LIMIT 10
 """
+
+HELPFUL_PERCENTAGE_SQL = f"""
+SELECT app_id, app_name, count(*) FILTER (WHERE helpful) AS helpful, count(*) AS total,
+       {_even("count(*) FILTER (WHERE helpful)", "count(*)")} AS pct_even,
+       {_half_up("count(*) FILTER (WHERE helpful)", "count(*)")} AS pct_half_up
+FROM (SELECT nullif(app_id, '') AS app_id, nullif(app_name, '') AS app_name,
+             coalesce(({_strict_sql("nullif(votes_helpful, '')")}) >= 3, false) AS helpful
+      FROM game_reviews)
+GROUP BY app_id, app_name
+"""
+
+DEDUP_FIRST_SQL = """
+SELECT review_id, row_idx, app_id, app_name, votes_helpful, copies FROM (
+  SELECT nullif(review_id, '') AS review_id, row_idx, nullif(app_id, '') AS app_id,
+         nullif(app_name, '') AS app_name, nullif(votes_helpful, '') AS votes_helpful,
+         count(*) OVER (PARTITION BY nullif(review_id, '')) AS copies,
+         row_number() OVER (PARTITION BY nullif(review_id, '') ORDER BY row_idx) AS n
+  FROM game_reviews WHERE nullif(review_id, '') IS NOT NULL)
+WHERE n = 1
+"""
+
+_VALID_ANY = f"""
+  SELECT row_idx, {_clean_sql("app_id")} AS app_id, {_clean_sql("app_name")} AS app_name,
+         {_clean_sql("review_id")} AS review_id, {_clean_sql("votes_helpful")} AS votes_helpful
+  FROM game_reviews
+  WHERE {_clean_sql("app_id")} <> '' AND {_clean_sql("review_id")} <> ''
+    AND NOT (regexp_full_match(lower({_clean_sql("votes_helpful")}), '[+-]?(inf|infinity)')
+             OR (regexp_full_match({_clean_sql("votes_helpful")}, '{_PLAIN}')
+                 AND (TRY_CAST({_clean_sql("votes_helpful")} AS DOUBLE) IS NULL
+                      OR isinf(TRY_CAST({_clean_sql("votes_helpful")} AS DOUBLE)))))
+"""
+
+VALID_REVIEWS_SQL = f"""
+SELECT 'first' AS policy, row_idx, app_id, app_name, review_id, votes_helpful
+FROM game_reviews WHERE nullif(review_id, '') IS NOT NULL
+UNION ALL
+SELECT 'any', * FROM ({_VALID_ANY})
+"""
+
+DEDUP_ANY_SQL = f"""
+SELECT app_id, review_id, arg_max(app_name, row_idx) AS app_name,
+       bool_or(coalesce(({_lenient_of_stripped("votes_helpful")}) >= 3, false)) AS is_helpful,
+       max(row_idx) AS last_row_idx
+FROM ({_VALID_ANY}) GROUP BY app_id, review_id
+"""
+
+TSV_ROUNDTRIP_SQL = f"""
+SELECT app_id, app_name, review_id,
+       CAST(coalesce(({_lenient_of_stripped("votes_helpful")}) >= 3, false) AS INTEGER) AS is_helpful
+FROM ({_VALID_ANY})
+"""
+
+STAMP_MART_SQL = f"""
+SELECT *, 'Spark' AS source, DATE '2025-12-14' AS calc_date FROM ({HELPFUL_REVIEWS_RAW_SQL})
+"""
+
+REVIEW_MARTS_SQL = f"""
+SELECT *, 'Spark' AS source, DATE '2025-12-14' AS calc_date FROM ({HELPFUL_REVIEWS_RAW_SQL})
+UNION ALL
+SELECT *, 'Hadoop' AS source, DATE '2025-12-14' AS calc_date FROM ({HELPFUL_REVIEWS_ANY_SQL})
+"""
+
+CSV_SINK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY helpful_reviews_count DESC, helpful_percentage DESC,
+                              app_name ASC NULLS FIRST, app_id ASC NULLS FIRST) AS INTEGER) AS position, *
+FROM ({HELPFUL_REVIEWS_RAW_SQL})
+"""

@@ -84,7 +84,8 @@ def write_single_csv(stats: DataFrame, out_dir: str) -> None:
     """One CSV file with a header, rows in ranking order, replacing earlier output.
 
     Fields with commas, quotes or line breaks are quoted with inner quotes doubled; null is an
-    empty field. The input is one row per game, so a single sorted partition is small.
+    empty field; leading and trailing white space is kept (Spark trims it unless told not to).
+    The input is one row per game, so a single sorted partition is small.
     """
     (
         stats.repartition(1)
@@ -93,6 +94,8 @@ def write_single_csv(stats: DataFrame, out_dir: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
 
@@ -112,6 +115,8 @@ def read_single_csv(spark: SparkSession, out_dir: str) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
     return rows.select(

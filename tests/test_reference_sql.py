@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from quarry.plans import algebra, crawl, reviews
+from quarry.plans import algebra, crawl, reviews, workflows
 
 CASES = {
     "helpful_reviews_raw": (reviews.helpful_reviews_raw, reviews.HELPFUL_REVIEWS_RAW_SQL),
@@ -18,6 +18,14 @@ CASES = {
     "flag_helpful": (reviews.flag_helpful, reviews.FLAG_HELPFUL_SQL),
     "clean_fields": (reviews.clean_fields, reviews.CLEAN_FIELDS_SQL),
     "rank_apps": (reviews.rank_apps, reviews.RANK_APPS_SQL),
+    "helpful_percentage": (reviews.helpful_percentage, reviews.HELPFUL_PERCENTAGE_SQL),
+    "dedup_first": (reviews.dedup_first, reviews.DEDUP_FIRST_SQL),
+    "dedup_any": (reviews.dedup_any, reviews.DEDUP_ANY_SQL),
+    "valid_reviews": (reviews.valid_reviews, reviews.VALID_REVIEWS_SQL),
+    "stamp_mart": (reviews.stamp_mart, reviews.STAMP_MART_SQL),
+    "review_marts": (workflows.review_marts_published, reviews.REVIEW_MARTS_SQL),
+    "csv_sink": (workflows.csv_sink_roundtrip, reviews.CSV_SINK_SQL),
+    "tsv_roundtrip": (workflows.tsv_roundtrip, reviews.TSV_ROUNDTRIP_SQL),
     "fetched_pages": (crawl.fetched_pages, crawl.FETCHED_PAGES_SQL),
     "has_documents": (crawl.has_documents, crawl.HAS_DOCUMENTS_SQL),
     "matrix_multiply": (algebra.matrix_multiply, algebra.MATRIX_MULTIPLY_SQL),

@@ -39,6 +39,7 @@ def test_csv_report_round_trip(spark, scratch_dir):
             ("2", "Line\nbreak", 10, 7, 70.0),
             (None, "Tab\there", 3, 7, 33.33),
             ("4", None, 1, 0, 0.0),
+            ("5", " padded\t", 1, 0, 0.0),
         ],
         "app_id string, app_name string, total_reviews bigint, helpful_reviews_count bigint, helpful_percentage double",
     )
@@ -47,8 +48,8 @@ def test_csv_report_round_trip(spark, scratch_dir):
     wf.write_single_csv(stats, out)
     assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
     back = wf.read_single_csv(spark, out).orderBy("position").collect()
-    assert [r.position for r in back] == [1, 2, 3, 4]
-    assert [r.app_name for r in back] == ["Line\nbreak", "Tab\there", 'A "quoted", name', None]
+    assert [r.position for r in back] == [1, 2, 3, 4, 5]
+    assert [r.app_name for r in back] == ["Line\nbreak", "Tab\there", 'A "quoted", name', None, " padded\t"]
     assert back[1].app_id is None
     with pytest.raises(FileNotFoundError):
         os.makedirs(os.path.join(scratch_dir, "empty"))
