@@ -98,3 +98,10 @@ SELECT CAST(a AS INTEGER) AS a, CAST(b AS INTEGER) AS b,
 FROM x, range(0, 31) ra(a), range(0, 32) rb(b)
 GROUP BY a, b
 """
+
+RANDOM_MATRIX_SQL = """
+SELECT i, CAST(j AS INTEGER) AS j,
+       0.0 + 10.0 * (CAST('0x' || substr(md5('92133:' || CAST(i AS VARCHAR) || ':' || CAST(j AS VARCHAR)), 1, 13) AS BIGINT)
+                     / 4503599627370496.0) AS value
+FROM lhs_cells
+"""

@@ -306,3 +306,13 @@ def search_taat_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_and_save_index(spark, tables_dir, out_dir)
     queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
     return search_saved_index(spark, out_dir, queries, "count")
+
+UNREGISTER_DOCUMENTS_SQL = """
+SELECT r.doc_id, r.url FROM site_registry r
+WHERE r.doc_id NOT IN (
+  SELECT doc_id FROM (
+    SELECT r2.doc_id, f.status,
+           row_number() OVER (PARTITION BY r2.doc_id ORDER BY f.fetched_at DESC, f.fetch_id DESC) AS n
+    FROM site_registry r2 JOIN page_fetches f ON f.url = r2.url)
+  WHERE n = 1 AND status IN (404, 410))
+"""

@@ -28,6 +28,8 @@ CASES = {
     "tsv_roundtrip": (workflows.tsv_roundtrip, reviews.TSV_ROUNDTRIP_SQL),
     "fetched_pages": (crawl.fetched_pages, crawl.FETCHED_PAGES_SQL),
     "has_documents": (crawl.has_documents, crawl.HAS_DOCUMENTS_SQL),
+    "unregister_documents": (crawl.unregister_documents, crawl.UNREGISTER_DOCUMENTS_SQL),
+    "random_matrix": (algebra.random_matrix, algebra.RANDOM_MATRIX_SQL),
     "matrix_multiply": (algebra.matrix_multiply, algebra.MATRIX_MULTIPLY_SQL),
     "matrix_transpose": (algebra.matrix_transpose, algebra.MATRIX_TRANSPOSE_SQL),
     "matrix_reshape": (algebra.matrix_reshape, algebra.MATRIX_RESHAPE_SQL),
