@@ -54,3 +54,25 @@ def test_tokens_match_python_regex_on_crawl(spark, sf_small):
     for doc, text in texts.items():
         expected = re.findall("[а-яa-z0-9]+", text.lower())
         assert [t for _, t in sorted(got.get(doc, []))] == expected
+
+
+def _regex_visible_text(page: str) -> str:
+    import html as entities
+    import re
+
+    page = re.sub(r"<!--.*?-->", "", page, flags=re.S)
+    page = re.sub(r"<(script|style)\b[^>]*>.*?</\1\s*>", "", page, flags=re.S | re.I)
+    page = re.sub(r"<noscript\b[^>]*>.*?</noscript\s*>", "", page, flags=re.S | re.I)
+    page = re.sub(r"<!DOCTYPE[^>]*>", "", page, flags=re.I)
+    page = re.sub(r"</?[a-zA-Z][^>]*>", "", page)
+    return re.sub(r"\s+", " ", entities.unescape(page)).strip()
+
+
+def test_page_text_matches_regex_extraction(spark, sf_small):
+    from quarry.operators import index as ix
+    from quarry.plans import crawl
+
+    registry, fetches = crawl.load_registry(spark, sf_small), crawl.load_fetches(spark, sf_small)
+    pages = ix.with_html(ix.fetched_pages(registry, fetches), fetches).select("doc_id", "html").collect()
+    texts = {r.doc_id: r.text for r in crawl.page_text(spark, sf_small).collect()}
+    assert {r.doc_id: _regex_visible_text(r.html) for r in pages} == texts
