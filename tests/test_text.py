@@ -76,3 +76,37 @@ def test_page_text_matches_regex_extraction(spark, sf_small):
     pages = ix.with_html(ix.fetched_pages(registry, fetches), fetches).select("doc_id", "html").collect()
     texts = {r.doc_id: r.text for r in crawl.page_text(spark, sf_small).collect()}
     assert {r.doc_id: _regex_visible_text(r.html) for r in pages} == texts
+
+
+def _regex_links(base: str, page: str) -> list[str]:
+    import html as entities
+    import re
+    from urllib.parse import urljoin
+
+    page = re.sub(r"<!--.*?-->", "", page, flags=re.S)
+    page = re.sub(r"<(script|style)\b[^>]*>.*?</\1\s*>", "", page, flags=re.S | re.I)
+    page = re.sub(r"<noscript\b[^>]*>.*?</noscript\s*>", "", page, flags=re.S | re.I)
+    links = []
+    # Only a tag named exactly "a": "<a&nbsp;..." is a different (unknown) element.
+    for tag in re.finditer(r"<a(?=[\s/>])([^>]*)>", page, flags=re.I):
+        href = re.search(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", tag.group(1), flags=re.I)
+        if href is None:
+            if re.search(r"\bhref\b", tag.group(1), flags=re.I):
+                links.append(base)
+            continue
+        value = next(g for g in href.groups() if g is not None)
+        links.append(urljoin(base, entities.unescape(value)))
+    return links
+
+
+def test_page_links_match_regex_extraction(spark, sf_small):
+    from quarry.operators import index as ix
+    from quarry.plans import crawl
+
+    registry, fetches = crawl.load_registry(spark, sf_small), crawl.load_fetches(spark, sf_small)
+    pages = ix.with_html(ix.fetched_pages(registry, fetches), fetches).select("doc_id", "url", "html").collect()
+    got = {}
+    for r in crawl.page_links(spark, sf_small).collect():
+        got.setdefault(r.doc_id, []).append((r.position, r.url))
+    for r in pages:
+        assert [u for _, u in sorted(got.get(r.doc_id, []))] == _regex_links(r.url, r.html)
