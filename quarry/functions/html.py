@@ -8,6 +8,7 @@ the pandas UDF only loops over the pages of a batch. Spark handles everything be
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Elements whose whole content is invisible: their text is dropped and their links ignored.
 HIDDEN_ELEMENTS = frozenset({"script", "style", "noscript"})
+# Elements that never hold others, so they are never open.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACES = re.compile(r"\s+")
 
 PAGE_SCHEMA = StructType(
@@ -28,25 +31,36 @@ PAGE_SCHEMA = StructType(
 class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.hidden = 0
+        self.open: list[str] = []
+        self.counts: Counter[str] = Counter()
+        self.hidden = -1  # place of the open hidden element in self.open
         self.chunks: list[str] = []
         self.hrefs: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN_ELEMENTS:
-            self.hidden += 1
-        elif tag == "a" and self.hidden == 0:
+        if tag not in VOID_ELEMENTS:
+            if tag in HIDDEN_ELEMENTS and self.hidden < 0:
+                self.hidden = len(self.open)
+            self.open.append(tag)
+            self.counts[tag] += 1
+        if tag == "a" and self.hidden < 0:
             for name, value in attrs:
                 if name == "href":
                     self.hrefs.append(value or "")
                     break
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN_ELEMENTS and self.hidden > 0:
-            self.hidden -= 1
+        if not self.counts[tag]:
+            return  # closes nothing
+        closed = ""
+        while closed != tag:  # what is still open inside closes with it
+            closed = self.open.pop()
+            self.counts[closed] -= 1
+        if len(self.open) <= self.hidden:
+            self.hidden = -1
 
     def handle_data(self, data):
-        if self.hidden == 0:
+        if self.hidden < 0:
             self.chunks.append(data)
 
 
@@ -60,8 +74,8 @@ def parse_page(url: str | None, html: str | None) -> tuple[str, list[str]]:
     for href in parser.hrefs:
         try:
             links.append(urljoin(url or "", href))
-        except ValueError:
-            continue
+        except ValueError:  # not a valid address: it stays as it is written
+            links.append(href)
     return text, links
 
 

@@ -64,20 +64,27 @@ def votes_infinite(c: Column | str) -> Column:
 def lenient_votes(c: Column | str) -> Column:
     """Lenient vote count (bigint).
 
-    A plain decimal is truncated toward zero; infinite values and values beyond the long
-    range give null; nan, null, empty and any other text give 0.
+    A plain decimal is truncated toward zero, to the last digit; infinite values and values
+    beyond the long range give null; nan, null, empty and any other text give 0.
     """
     t = strip_unicode(_col(c))
+    whole = F.regexp_extract(t, "^([+-]?[0-9]*)", 1)
     as_double = t.try_cast("double")
-    plain = F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False))
+    scaled = F.when(F.abs(as_double) < F.lit(float(1 << 63)), as_double.try_cast("bigint"))
     return (
-        F.when(plain & (F.abs(as_double) == F.lit(float("inf"))), F.lit(None).cast("bigint"))
-        .when(plain, as_double.try_cast("bigint"))
+        F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), F.when(t.rlike("[eE]"), scaled).when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
         .when(F.coalesce(t.rlike(INFINITY_WORD), F.lit(False)), F.lit(None).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
     )
 
 
+def finite_votes_helpful(c: Column | str, threshold: int = 3) -> Column:
+    """Whether finite votes reach the threshold, also beyond the long range."""
+    beyond = strip_unicode(_col(c)).try_cast("double") >= F.lit(float(1 << 62))
+    votes = lenient_votes(c)
+    return F.when(votes.isNotNull(), votes >= threshold).otherwise(F.coalesce(beyond, F.lit(False)) & ~votes_infinite(c))
+
+
 def strict_votes(c: Column | str) -> Column:
     """Strict vote count (int): optional sign and ASCII digits within 32 bits, else null."""
     t = strip_ascii(_col(c))

@@ -150,20 +150,28 @@ def register_urls(registry: DataFrame, urls: DataFrame) -> DataFrame:
     )
 
 
-def upsert_postings(old: DataFrame, new: DataFrame, keys=("doc_id", "word"), mode: str = "merge") -> DataFrame:
+def upsert_postings(
+    old: DataFrame, new: DataFrame, keys=("doc_id", "word"), mode: str = "merge", parsed: DataFrame | None = None
+) -> DataFrame:
     """Insert or replace postings.
 
     ``merge``: new pairs replace old ones with the same keys, old pairs the new page lacks stay.
-    ``replace``: every document present in ``new`` first loses all its old pairs.
+    ``replace``: every document of ``parsed`` (its ids; by default those in ``new``) first loses all
+    its old pairs. A page that no longer has any words is only in ``parsed``.
     """
     drop_on = list(keys) if mode == "merge" else [keys[0]]
-    return old.join(new.select(*drop_on).distinct(), drop_on, "left_anti").unionByName(new)
+    gone = new if mode == "merge" or parsed is None else parsed
+    return old.join(gone.select(*drop_on).distinct(), drop_on, "left_anti").unionByName(new)
 
 
-def append_links(links: DataFrame, new_links: DataFrame, mode: str = "append") -> DataFrame:
-    """Append links; ``replace`` first removes the links of the re-parsed sources."""
+def append_links(links: DataFrame, new_links: DataFrame, mode: str = "append", parsed: DataFrame | None = None) -> DataFrame:
+    """Append links; ``replace`` first removes the links of the re-parsed sources.
+
+    ``parsed`` has their ``from_doc_id``, also of pages without links; by default those in ``new_links``.
+    """
     if mode == "replace":
-        links = links.join(new_links.select("from_doc_id").distinct(), "from_doc_id", "left_anti")
+        gone = new_links if parsed is None else parsed
+        links = links.join(gone.select("from_doc_id").distinct(), "from_doc_id", "left_anti")
     return links.unionByName(new_links)
 
 

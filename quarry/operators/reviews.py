@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.reviews import (
+    finite_votes_helpful,
     HELPFUL_THRESHOLD,
     clean_field,
     compact_decimal,
@@ -128,7 +129,7 @@ def _with_percent(counts: DataFrame, rounding: str) -> DataFrame:
 def first_copy_stats(reviews: DataFrame, threshold: int = HELPFUL_THRESHOLD) -> DataFrame:
     """Statistics under the ``first`` policy."""
     rows = raw_fields(reviews).where(F.col("review_id").isNotNull()).withColumn(
-        "is_helpful", is_helpful(lenient_votes("votes_helpful"), threshold)
+        "is_helpful", finite_votes_helpful("votes_helpful", threshold)
     )
     # Flag before the shuffle: the first copy travels as two names and a boolean.
     first = rows.groupBy("review_id").agg(
@@ -251,14 +252,14 @@ def helpful_report_lines(first_stats: DataFrame) -> DataFrame:
     return ranked_stats(first_stats).select("position", line.alias("line"))
 
 
-def approx_distinct_reviews(reviews: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per cleaned game, a HyperLogLog++ estimate of distinct cleaned review ids.
+def approx_distinct_reviews(reviews: DataFrame, log_size: int = 12) -> DataFrame:
+    """Per cleaned game, an estimate of distinct cleaned review ids from a HyperLogLog sketch.
 
-    The default precision (2^16 registers, 48 KiB per game) keeps even a game with a handful
-    of reviews within 15%: one register collision among six ids would already cost 17%.
+    A sketch lists its first values and is exact for small games; it grows to 2^log_size
+    registers only for games with thousands of reviews (about 2% error).
     """
     return valid_any(reviews).groupBy("app_id").agg(
-        F.approx_count_distinct("review_id", rsd).cast("double").alias("approx_reviews")
+        F.hll_sketch_estimate(F.hll_sketch_agg("review_id", log_size)).cast("double").alias("approx_reviews")
     )
 
 

@@ -172,7 +172,7 @@ def upsert_postings(spark: SparkSession, tables_dir: str, mode: str = "merge") -
     last = per_doc.where(F.col("n") >= 2).select("doc_id", "url", F.col("last_id").alias("fetch_id"))
     old = _counts_of(ix.with_html(first, fetches))
     new = _counts_of(ix.with_html(last, fetches))
-    return ix.upsert_postings(old, new, ("doc_id", "word"), mode)
+    return ix.upsert_postings(old, new, ("doc_id", "word"), mode, parsed=last)
 
 
 def _all_parsed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.operators import reviews as ops
 from quarry.plans.reviews import load_reviews
-from quarry.session import scratch_path
+from quarry.session import path_exists, scratch_path
 
 MART_SCHEMA = (
     "app_id string, app_name string, total_reviews bigint, helpful_reviews_count bigint, "
@@ -29,19 +28,19 @@ def build_marts(reviews: DataFrame, run_date: str) -> DataFrame:
     return spark_mart.unionByName(hadoop_mart)
 
 
-def read_mart(spark: SparkSession, mart_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MART_SCHEMA).parquet(mart_dir)
-    except AnalysisException:
-        return None
+def read_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
+    """All rows of a mart that has been written."""
+    return spark.read.schema(MART_SCHEMA).parquet(mart_dir)
+
+
+def _marker(mart_dir: str, run_date: str) -> str:
+    """Where a finished date is recorded; readers of the mart skip names with an underscore."""
+    return f"{mart_dir.rstrip('/')}/_published/{run_date}"
 
 
 def is_published(spark: SparkSession, mart_dir: str, run_date: str) -> bool:
-    """True when the mart already holds partitions for ``run_date`` (pruned to that date)."""
-    mart = read_mart(spark, mart_dir)
-    if mart is None:
-        return False
-    return mart.where(F.col("calc_date") == F.lit(run_date).cast("date")).limit(1).count() > 0
+    """True when all partitions of ``run_date`` were written; a run that stopped halfway does not count."""
+    return path_exists(spark, f"{_marker(mart_dir, run_date)}/_SUCCESS")
 
 
 def publish_marts(reviews: DataFrame, mart_dir: str, run_date: str = DEFAULT_RUN_DATE) -> bool:
@@ -60,6 +59,7 @@ def publish_marts(reviews: DataFrame, mart_dir: str, run_date: str = DEFAULT_RUN
         .partitionBy("source", "calc_date")
         .parquet(mart_dir)
     )
+    spark.range(1).write.mode("overwrite").parquet(_marker(mart_dir, run_date))
     return True
 
 

@@ -26,9 +26,10 @@ RECORD_SCHEMA = (
 FIELD_POSITIONS = {"app_id": 1, "app_name": 2, "review_id": 3, "votes_helpful": 9}
 MIN_FIELDS = 10
 _BARE_CR = re.compile("\r(?!\n)")
-_CR_STANDIN = "\ue000"
-# Allow fields up to 1 GiB: a review body can be long, and a record must never be split.
-csv.field_size_limit(1 << 30)
+# Private-use characters: one that a file lacks can stand for its bare carriage returns.
+_STANDINS = [*range(0xE000, 0xF900), *range(0xF0000, 0xFFFFE)]
+# Allow fields as long as a table cell can be: a record must never be split.
+csv.field_size_limit((1 << 31) - 1)
 
 
 def split_records(body: bytes) -> Iterator[list[str]]:
@@ -39,20 +40,12 @@ def split_records(body: bytes) -> Iterator[list[str]]:
     text = body.decode("utf-8", errors="replace")
     # Python's reader would end a record at a bare CR; only LF and CRLF do here, so a CR not
     # followed by LF is carried through the reader as a private-use character and restored.
-    protect = "\r" in text and _CR_STANDIN not in text
-    if protect:
-        text = _BARE_CR.sub(_CR_STANDIN, text)
+    standin = next(c for c in map(chr, _STANDINS) if c not in text) if _BARE_CR.search(text) else ""
+    if standin:
+        text = _BARE_CR.sub(standin, text)
     # newline="\n" ends physical lines only at LF; the reader drops a CR before it.
-    reader = csv.reader(io.StringIO(text, newline="\n"))
-    while True:
-        try:
-            record = next(reader)
-        except StopIteration:
-            return
-        except csv.Error:
-            # Only possible for a bare CR when the stand-in character occurs in the file itself.
-            continue
-        yield [f.replace(_CR_STANDIN, "\r") for f in record] if protect else record
+    for record in csv.reader(io.StringIO(text, newline="\n")):
+        yield [f.replace(standin, "\r") for f in record] if standin else record
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

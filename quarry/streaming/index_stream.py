@@ -15,21 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.operators import index as ix
-from quarry.session import read_table, scratch_path, stream_location
+from quarry.session import read_batches, read_table, scratch_path, stream_location
 
 VERSION = ["fetched_at", "fetch_id"]
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class PostingsState:
     def __init__(self, spark: SparkSession, registry: DataFrame, state_dir: str) -> None:
         self.spark = spark
@@ -38,7 +30,7 @@ class PostingsState:
         self.postings_dir = f"{state_dir.rstrip('/')}/postings"
 
     def indexed_versions(self, below: int) -> DataFrame | None:
-        docs = _read(self.spark, self.docs_dir)
+        docs = read_batches(self.spark, self.docs_dir)
         if docs is None:
             return None
         return (
@@ -69,7 +61,7 @@ class PostingsState:
     def current_postings(self) -> DataFrame:
         """(doc_id, word, tf) of each document's newest indexed page."""
         versions = self.indexed_versions(1 << 62)
-        postings = _read(self.spark, self.postings_dir)
+        postings = read_batches(self.spark, self.postings_dir)
         if versions is None or postings is None:
             return self.spark.createDataFrame([], "doc_id bigint, word string, tf bigint")
         return postings.join(versions, ["doc_id", *VERSION]).select("doc_id", "word", "tf")

@@ -19,24 +19,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.reviews import is_helpful, lenient_votes, pct_even
 from quarry.operators import reviews as ops
 from quarry.plans.reviews import REVIEW_COLUMNS
-from quarry.session import read_table, scratch_path, stream_location
+from quarry.session import read_batches, read_table, scratch_path, stream_location
 
 KEYS = ["app_id", "review_id"]
 GAME_SCHEMA = "app_id string, app_name string, last_row_idx bigint, total_reviews bigint, helpful_reviews_count bigint"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def review_deltas(rows: DataFrame) -> DataFrame:
     """Per valid row: (app_id, d_total, d_helpful, row_idx, app_name) contributions."""
     valid = ops.valid_any(rows).withColumn("is_helpful", is_helpful(lenient_votes("votes_helpful")))
@@ -58,7 +50,7 @@ class GameTable:
         self.games_dir = f"{state_dir.rstrip('/')}/games"
 
     def before(self, batch_id: int) -> DataFrame:
-        games = _read(self.spark, self.games_dir)
+        games = read_batches(self.spark, self.games_dir)
         if games is None:
             return self.spark.createDataFrame([], GAME_SCHEMA)
         older = games.where(F.col("batch") < batch_id)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
+from quarry.operators import index as ix
 from quarry.plans import crawl as plans
 from tests.helpers import table_dir
 
@@ -286,3 +287,19 @@ def test_saved_index_search_equals_direct_search(spark, sf_small):
     direct = plans.search_taat(spark, sf_small)
     saved = plans.search_taat_saved(spark, sf_small)
     assert direct.exceptAll(saved).count() == 0 and saved.exceptAll(direct).count() == 0
+
+
+def test_replace_modes_clear_pages_that_became_empty(spark):
+    old = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "doc_id long, word string, tf long")
+    new = old.limit(0)
+    assert [r.doc_id for r in ix.upsert_postings(old, new, mode="replace", parsed=spark.createDataFrame([(1,)], "doc_id long")).collect()] == [2]
+    links = spark.createDataFrame([(1, "u"), (2, "v")], "from_doc_id long, to_url string")
+    assert [r.to_url for r in ix.append_links(links, links.limit(0), "replace", spark.createDataFrame([(1,)], "from_doc_id long")).collect()] == ["v"]
+
+
+def test_components_of_a_long_chain_with_tiny_ranks(spark):
+    vertices = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, out_degree long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(7)], "src long, dst long")
+    assert {r.component for r in g.connected_components(vertices, edges).collect()} == {0}
+    ranks = spark.createDataFrame([(i, 1e-14 * (i + 1)) for i in range(8)], "doc_id long, rank double")
+    assert [r.doc_id for r in g.top_ranked(ranks, vertices.selectExpr("doc_id", "'' AS url"), 3).orderBy("position").collect()] == [7, 6, 5]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from quarry.plans import exports as plans
+from quarry.sources.exports import split_records
 from tests.helpers import table_dir
 
 
@@ -89,3 +90,8 @@ def test_record_splitting_rules():
 
     body = b'h,app_id\r\n"a\r\nb",1\n\r\nx,2\ry,3\n"q""uote",4'
     assert list(split_records(body)) == [["h", "app_id"], ["a\r\nb", "1"], [], ["x", "2\ry", "3"], ['q"uote', "4"]]
+
+
+def test_no_record_is_lost_to_carriage_returns_or_private_use_characters():
+    body = "a,b\rc,\ue000d\r\n1,2\n".encode()
+    assert list(split_records(body)) == [["a", "b\rc", "\ue000d"], ["1", "2"]]

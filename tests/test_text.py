@@ -110,3 +110,14 @@ def test_page_links_match_regex_extraction(spark, sf_small):
         got.setdefault(r.doc_id, []).append((r.position, r.url))
     for r in pages:
         assert [u for _, u in sorted(got.get(r.doc_id, []))] == _regex_links(r.url, r.html)
+
+
+def test_unresolvable_links_stay_as_written():
+    _, links = parse_page("https://h.example/a", '<a href="/x">1</a><a href="http://[bad">2</a><a href="y">3</a>')
+    assert links == ["https://h.example/x", "http://[bad", "https://h.example/y"]
+
+
+def test_hidden_elements_end_at_their_own_tag_or_with_their_parent():
+    assert parse_page("", "<noscript>p</style>hidden</noscript>y")[0] == "y"
+    assert parse_page("", "<div><noscript>x</div>y")[0] == "y"
+    assert parse_page("", "<p>a<br>b<noscript><b>c</b></noscript></i>d")[0] == "abd"

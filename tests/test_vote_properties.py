@@ -8,7 +8,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.functions.reviews import lenient_votes, strict_votes
+from quarry.functions.reviews import finite_votes_helpful, lenient_votes, strict_votes
 
 _UNICODE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 _ASCII_SPACE = " \t\n\r\x0b\x0c"
@@ -72,3 +72,14 @@ def test_cleaning_matches_rules(spark, fields):
     df = spark.createDataFrame([(v,) for v in fields], "v string")
     got = [r.c for r in df.select(clean_field("v").alias("c")).collect()]
     assert got == [clean(v) for v in fields]
+
+
+def test_large_votes_keep_every_digit(spark):
+    cases = {
+        "9007199254740993": 9007199254740993, "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
+        "-0.5": 0, ".9": 0, "+7.99": 7, "9007199254740993.7": 9007199254740993, "1e1": 10, "9.3e18": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", lenient_votes("t").alias("v"), finite_votes_helpful("t").alias("h"))
+    got = {r.t: (r.v, r.h) for r in rows.collect()}
+    assert {t: v for t, (v, _) in got.items()} == cases
+    assert got["9.3e18"][1] and got["9223372036854775808"][1] and not got["-0.5"][1]

@@ -77,3 +77,12 @@ def test_mart_report_matches_ranking(spark, sf_small):
     ranked = ops.rank_apps(ops.raw_stats(reviews), 10).orderBy("rank")
     cols = ["app_id", "app_name", "total_reviews", "helpful_reviews_count", "helpful_percentage"]
     assert [tuple(r) for r in report.select("rank", *cols).collect()] == [tuple(r) for r in ranked.select("rank", *cols).collect()]
+
+
+def test_half_written_date_is_completed(spark, sf_small, scratch_dir):
+    reviews = load_reviews(spark, sf_small)
+    mart_dir = os.path.join(scratch_dir, "mart")
+    whole = wf.build_marts(reviews, "2025-12-14")
+    whole.where("source = 'Spark'").write.partitionBy("source", "calc_date").parquet(mart_dir)
+    assert wf.publish_marts(reviews, mart_dir, "2025-12-14")
+    assert wf.published_rows(spark, mart_dir, "2025-12-14").count() == whole.count()
