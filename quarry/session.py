@@ -51,21 +51,20 @@ def durable(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def durable_with_stats(df: DataFrame, *aggs) -> tuple[DataFrame, object]:
-    """Checkpoint ``df`` and compute one row of aggregates over it in the same pass.
+def persist_partitioned(df: DataFrame) -> DataFrame:
+    """Cache ``df`` so that later joins can use its partitioning.
 
-    Iterative jobs need a few scalars per round (active vertices, dangling mass...). The
-    aggregate is the action that computes and caches the round; the checkpoint is then written
-    from the cached blocks, so the round's plan runs once.
+    The partitioning of an adaptive plan is unknown until it has run, and joins then shuffle its rows
+    again; adaptive execution is off only while this plan is made.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    conf = df.sparkSession.conf
+    name = "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
     try:
-        stats = cached.agg(*aggs).first()
-        checkpointed = cached.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
-        cached.unpersist()
-    return checkpointed, stats
+        conf.set(name, before)
 
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
