@@ -109,18 +109,42 @@ def vocabulary(words: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def build_index(registry: DataFrame, fetches: DataFrame) -> Index:
-    """Index each registered document from its latest successful page."""
-    return index_pages(registry, latest_pages(registry, fetches))
+def outgoing_links(parsed: DataFrame) -> DataFrame:
+    """(from_doc_id, to_url) for every link of every parsed page, repeats kept."""
+    return parsed.select(F.col("doc_id").alias("from_doc_id"), F.explode("links").alias("to_url"))
 
 
 def index_pages(registry: DataFrame, parsed: DataFrame) -> Index:
     """The index of parsed pages (doc_id, text, links) of the registered documents."""
-    counts = term_counts(parsed)
-    words = vocabulary(counts.select("word")).select("word", "word_id")
+    return index_counts(registry, term_counts(parsed), parsed)
+
+
+def index_counts(
+    registry: DataFrame, counts: DataFrame, parsed: DataFrame, known_words: DataFrame | None = None
+) -> Index:
+    """The index of term counts (doc_id, word, tf) and of the links of ``parsed``.
+
+    Words of ``known_words`` (word, word_id) stay in the vocabulary with their ids.
+    """
+    words = vocabulary(counts.select("word"), known_words).select("word", "word_id")
     postings = counts.join(words, "word").select("doc_id", "word_id", "tf")
-    links = parsed.select(F.col("doc_id").alias("from_doc_id"), F.explode("links").alias("to_url"))
-    return Index(registry.select("doc_id", "url"), words, postings, links)
+    return Index(registry.select("doc_id", "url"), words, postings, outgoing_links(parsed))
+
+
+def refreshed(index: Index, registry: DataFrame, parsed: DataFrame) -> Index:
+    """The next index after newer pages replace all postings and links of their documents.
+
+    ``parsed`` (doc_id, text, links) has one page for each document that was fetched again; a page
+    without words or links leaves its document with none. Known words keep their ids.
+    """
+    newer = index_counts(registry, term_counts(parsed), parsed, index.words)
+    sources = parsed.select(F.col("doc_id").alias("from_doc_id"))
+    return Index(
+        newer.documents,
+        newer.words,
+        upsert_postings(index.postings, newer.postings, ("doc_id", "word_id"), "replace", parsed),
+        append_links(index.links, newer.links, "replace", sources),
+    )
 
 
 def postings_by_word(index: Index) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct output columns for which missing product cells are filled with
-# zeros by expanding each output row (the expansion is the dense output itself).
-MAX_FILL_COLUMNS = 1_000_000
+# Columns that share one row of the list from which absent product cells are filled.
+COLUMNS_PER_GROUP = 10_000
 
 
 class ShapeError(ValueError):
@@ -51,24 +50,21 @@ def multiply(a: DataFrame, b: DataFrame, fill_zeros: bool = True) -> DataFrame:
     )
     if not fill_zeros:
         return product
-    rows = a.select("i").distinct()
-    cols = b.select("k").distinct()
-    n_cols = cols.count()
-    # When every row j of B holds every column k, each row of A (it has at least one cell)
-    # reaches every column, so no output cell is empty. The test reads only B.
-    sparse_rows = (
-        b.groupBy("j").agg(F.countDistinct("k").alias("_n")).where(F.col("_n") < n_cols).limit(1).count()
-    )
-    if sparse_rows == 0:
-        return product
-    if n_cols > MAX_FILL_COLUMNS:
-        raise ValueError(f"{n_cols} output columns are too many to fill with zeros; use fill_zeros=False")
-    col_values = [r[0] for r in cols.orderBy("k").collect()]
-    dense = rows.select("i", F.explode(F.array(*[F.lit(v) for v in col_values])).alias("k"))
-    zeros = dense.join(product.select("i", "k"), ["i", "k"], "left_anti").select(
-        "i", "k", F.lit(0.0).alias("value")
-    )
-    return product.unionByName(zeros)
+    return product.unionByName(absent_cells(product, a.select("i").distinct(), b.select("k").distinct()))
+
+
+def absent_cells(product: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """0.0 for every row of ``rows`` (i) and column of ``columns`` (k) that ``product`` lacks.
+
+    Only rows that lack a column are expanded, against short lists of columns.
+    """
+    n_columns = columns.count()
+    full = product.groupBy("i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == n_columns)
+    group = F.pmod(F.xxhash64("k"), F.lit(n_columns // COLUMNS_PER_GROUP + 1))
+    lists = columns.groupBy(group.alias("_g")).agg(F.collect_list("k").alias("_ks"))
+    # Every pair of these rows and columns is a cell of the result, so this join has no waste.
+    wanted = rows.join(full, "i", "left_anti").crossJoin(lists).select("i", F.explode("_ks").alias("k"))
+    return wanted.join(product, ["i", "k"], "left_anti").select("i", "k", F.lit(0.0).alias("value"))
 
 
 def rows_to_cells(rows: DataFrame, id_col: str, array_col: str) -> DataFrame:

@@ -91,8 +91,8 @@ def term_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings with their words: (doc_id, word, word_id, tf)."""
-    return ix.postings_by_word(_index(spark, tables_dir))
+    """Save the index tables to a fresh folder; the saved postings with their words."""
+    return ix.postings_by_word(build_and_save_index(spark, tables_dir, scratch_path(spark, "index")))
 
 
 def build_and_save_index(spark: SparkSession, tables_dir: str, out_dir: str) -> ix.Index:
@@ -114,19 +114,10 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.inverted_index(ix.postings_by_word(index))
 
 
-def weighted_postings(counts: DataFrame, n_documents: int) -> DataFrame:
-    """(word, doc_id, tf, idf) of every posting; ``counts`` is (doc_id, word, tf)."""
-    idf = ix.term_idf(counts.select("doc_id", "word"), n_documents)
-    return counts.join(idf.select("word", "idf"), "word").select("word", "doc_id", "tf", "idf")
-
-
 def _search(spark: SparkSession, tables_dir: str, repeats: str) -> DataFrame:
-    registry = load_registry(spark, tables_dir)
     counts = durable(ix.term_counts(_parsed(spark, tables_dir)))
-    queries = read_table(spark, tables_dir, "search_queries").select(
-        "query_id", "query_text", "result_size"
-    )
-    return se.search(queries, weighted_postings(counts, registry.count()), registry, repeats)
+    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
+    return se.search(queries, counts, load_registry(spark, tables_dir), repeats)
 
 
 def search_taat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,11 +130,28 @@ def search_daat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _search(spark, tables_dir, "once")
 
 
+def search_saved_index(spark: SparkSession, index_dir: str, queries: DataFrame, repeats: str = "count") -> DataFrame:
+    """Answer ``queries`` (query_id, query_text, result_size) from index tables saved below ``index_dir``.
+    """
+    index = index_tables.read_index(spark, index_dir)
+    return se.search(queries, ix.postings_by_word(index), index.documents, repeats)
+
+
+def search_taat_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """search_taat answered from index tables saved to (and reloaded from) a fresh folder."""
+    out_dir = scratch_path(spark, "index")
+    build_and_save_index(spark, tables_dir, out_dir)
+    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
+    return search_saved_index(spark, out_dir, queries, "count")
+
+
 def register_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next registry after the submissions: (url, doc_id, is_new)."""
+    """Write the next registry after the submissions and return it: (url, doc_id, is_new)."""
     registry = load_registry(spark, tables_dir)
     subs = read_table(spark, tables_dir, "url_submissions").select("url")
-    return ix.register_urls(registry, subs)
+    out_dir = scratch_path(spark, "registry")
+    ix.register_urls(registry, subs).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def register_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,24 +197,31 @@ def append_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_index_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings after applying every successful fetch in time order with upserts.
+    """Apply every successful fetch in time order, save the index; its postings (doc_id, word, tf)."""
+    out_dir = scratch_path(spark, "index")
+    index_tables.write_index(_merged_index(spark, tables_dir), out_dir)
+    return ix.postings_by_word(index_tables.read_index(spark, out_dir)).select("doc_id", "word", "tf")
+
+
+def _merged_index(spark: SparkSession, tables_dir: str) -> ix.Index:
+    """The index after upserting the postings and appending the links of every successful fetch.
 
     Replaying upserts in order leaves, per (doc_id, word), the tf of the latest page that
-    holds the word, so one aggregation gives the final table without a loop.
+    holds the word, so one aggregation gives the final postings without a loop.
     """
-    parsed = _all_parsed_fetches(spark, tables_dir)
+    parsed = durable(_all_parsed_fetches(spark, tables_dir))
     counts = ix.term_counts(parsed, ("doc_id", "fetched_at", "fetch_id"))
-    return counts.groupBy("doc_id", "word").agg(
-        F.max_by("tf", F.struct("fetched_at", "fetch_id")).alias("tf")
-    )
+    merged = counts.groupBy("doc_id", "word").agg(F.max_by("tf", F.struct("fetched_at", "fetch_id")).alias("tf"))
+    return ix.index_counts(load_registry(spark, tables_dir), merged, parsed)
 
 
 def unregister_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registry after removing documents whose latest fetch answered 404 or 410."""
+    """Remove documents whose latest fetch answered 404 or 410, save the index; its documents."""
     registry, fetches = _inputs(spark, tables_dir)
-    index = _index(spark, tables_dir)
-    remaining = ix.unregister_documents(index, ix.gone_documents(registry, fetches))
-    return remaining.documents
+    remaining = ix.unregister_documents(_index(spark, tables_dir), ix.gone_documents(registry, fetches))
+    out_dir = scratch_path(spark, "index")
+    index_tables.write_index(remaining, out_dir)
+    return index_tables.read_index(spark, out_dir).documents
 
 
 def unregister_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,23 +250,20 @@ def link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges
 
 
-def _ranked(spark: SparkSession, tables_dir: str, method: str) -> DataFrame:
+def _ranked(spark: SparkSession, tables_dir: str, updates: int) -> DataFrame:
     edges, vertices = _graph(spark, tables_dir, reused=True)
-    if method == "power":
-        ranks = g.pagerank(vertices, edges, g.PAGERANK_ROUNDS)
-    else:
-        ranks = g.pagerank_program(vertices, edges, g.PAGERANK_ROUNDS - 1)
+    ranks = g.pagerank(vertices, edges, updates)
     return ranks.join(vertices.select("doc_id", "url"), "doc_id").select("doc_id", "url", "rank")
 
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of registered documents: 20 power-iteration updates."""
-    return _ranked(spark, tables_dir, "power")
+    return _ranked(spark, tables_dir, g.PAGERANK_ROUNDS)
 
 
 def pagerank_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PageRank by rank messages: 19 updates."""
-    return _ranked(spark, tables_dir, "messages")
+    """PageRank by rank messages: the first superstep only sends, which leaves 19 updates."""
+    return _ranked(spark, tables_dir, g.PAGERANK_ROUNDS - 1)
 
 
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,25 +300,6 @@ FROM url_submissions s WHERE s.url IS NOT NULL
 """
 
 
-def search_saved_index(spark: SparkSession, index_dir: str, queries: DataFrame, repeats: str = "count") -> DataFrame:
-    """Answer ``queries`` (query_id, query_text, result_size) from index tables saved below ``index_dir``.
-
-    Only the postings of the words the queries use are read.
-    """
-    index = index_tables.read_index(spark, index_dir)
-    n_documents = index.documents.count()
-    terms = queries.select(F.explode(tokens("query_text")).alias("word"))
-    weighted = se.weighted_postings_for_terms(index.words, index.postings, terms, n_documents)
-    return se.search(queries, weighted, index.documents, repeats)
-
-
-def search_taat_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """search_taat answered from index tables saved to (and reloaded from) a fresh folder."""
-    out_dir = scratch_path(spark, "index")
-    build_and_save_index(spark, tables_dir, out_dir)
-    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
-    return search_saved_index(spark, out_dir, queries, "count")
-
 UNREGISTER_DOCUMENTS_SQL = """
 SELECT r.doc_id, r.url FROM site_registry r
 WHERE r.doc_id NOT IN (

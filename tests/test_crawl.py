@@ -103,7 +103,7 @@ def _graph(spark, edges, n):
 def test_pagerank_worked_values(spark):
     edges, vertices = _graph(spark, PR_EDGES, 4)
     r20 = {r.doc_id: r["rank"] for r in g.pagerank(vertices, edges, 20).collect()}
-    r19 = {r.doc_id: r["rank"] for r in g.pagerank_program(vertices, edges, 19).collect()}
+    r19 = {r.doc_id: r["rank"] for r in g.pagerank(vertices, edges, 19).collect()}
     assert r20 == pytest.approx({1: 0.196966341992, 2: 0.190969653955, 3: 0.415097662061, 4: 0.196966341992}, abs=1e-11)
     assert r19 == pytest.approx({1: 0.196966400798, 2: 0.190969615501, 3: 0.415097582902, 4: 0.196966400798}, abs=1e-11)
     assert sum(r20.values()) == pytest.approx(1.0)
@@ -303,3 +303,36 @@ def test_components_of_a_long_chain_with_tiny_ranks(spark):
     assert {r.component for r in g.connected_components(vertices, edges).collect()} == {0}
     ranks = spark.createDataFrame([(i, 1e-14 * (i + 1)) for i in range(8)], "doc_id long, rank double")
     assert [r.doc_id for r in g.top_ranked(ranks, vertices.selectExpr("doc_id", "'' AS url"), 3).orderBy("position").collect()] == [7, 6, 5]
+
+
+def test_rounds_leave_the_edges_in_place(spark):
+    from quarry.operators.skew import with_shares
+
+    edges = spark.range(200).selectExpr("id % 7 AS src", "id AS dst")
+    state = spark.range(200).selectExpr("id", "id AS value", "true AS active")
+    with g.edges_by_source(edges, rows_per_share=10) as (links, heavy):
+        assert heavy.count() == 7
+        state = with_shares(state, heavy.withColumnRenamed("src", "id"), "id")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            plan = g.messages(state, links, F.col("src_value"), F.min)._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        sent = {r.dst: r.msg for r in g.messages(state, links, F.col("src_value"), F.min).collect()}
+        assert sent == {n: n % 7 for n in range(200)}
+    # The senders move to the edges, then the messages to their targets; the edges stay.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_common_words_and_large_results(spark):
+    from quarry.operators import search as se
+
+    postings = spark.range(3000).selectExpr("'common' AS word", "id AS doc_id", "id % 50 + 1 AS tf")
+    queries = spark.createDataFrame([(1, "Common", 2000), (2, "common", 3)], "query_id long, query_text string, result_size int")
+    best = se.best_of_bags(se.bag_terms(se.query_terms(queries)), postings, 6000, rows_per_share=100)
+    got = [r.doc_id for r in best.orderBy("rank").collect()]
+    assert got == sorted(range(3000), key=lambda d: (-(d % 50), d))[:2000]
+    documents = spark.range(6000).selectExpr("id AS doc_id", "'' AS url")
+    sizes = {r.query_id: r["count"] for r in se.search(queries, postings, documents).groupBy("query_id").count().collect()}
+    assert sizes == {1: 2000, 2: 3}
