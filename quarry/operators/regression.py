@@ -43,22 +43,25 @@ def add_intercept(rows: DataFrame, features: str = "features") -> DataFrame:
     return rows.withColumn(features, F.concat(F.array(F.lit(1.0)), F.col(features)))
 
 
-def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = None
+def _partial_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        if batch.empty:
-            continue
-        x = np.stack(batch["x"].to_numpy())
-        y = batch["y"].to_numpy(dtype=float)
-        xy = np.column_stack([x, y])
-        block = x.T @ xy
-        total = block if total is None else total + block
-    if total is not None:
-        p, q = total.shape
-        a, b = np.meshgrid(np.arange(p), np.arange(q), indexing="ij")
-        yield pd.DataFrame(
-            {"a": a.ravel().astype("int32"), "b": b.ravel().astype("int32"), "value": total.ravel()}
-        )
+        for part, rows in batch.groupby("part"):
+            x = np.stack(rows["x"].to_numpy())
+            block = x.T @ np.column_stack([x, rows["y"].to_numpy(dtype=float)])
+            totals[part] = totals[part] + block if part in totals else block
+    for part, total in totals.items():
+        a, b = np.indices(total.shape, dtype="int32")
+        yield pd.DataFrame({"part": np.int32(part), "a": a.ravel(), "b": b.ravel(), "value": total.ravel()})
+
+
+def gram_by_part(rows: DataFrame, part: Column, features: str = "features", label: str = "label") -> DataFrame:
+    """(part, a, b, value): the cells of ``gram_matrix`` for the rows of each (small, int) part."""
+    data = rows.where(F.col(label).isNotNull()).select(
+        part.cast("int").alias("part"), F.col(features).alias("x"), F.col(label).cast("double").alias("y")
+    )
+    partials = data.mapInPandas(_partial_grams, f"part int, {GRAM_SCHEMA}")
+    return partials.groupBy("part", "a", "b").agg(F.sum("value").alias("value"))
 
 
 def gram_matrix(rows: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
@@ -66,22 +69,17 @@ def gram_matrix(rows: DataFrame, features: str = "features", label: str = "label
 
     Rows with a null label are left out.
     """
-    data = rows.where(F.col(label).isNotNull()).select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y")
-    )
-    partials = data.mapInPandas(_partial_gram, GRAM_SCHEMA)
-    return partials.groupBy("a", "b").agg(F.sum("value").alias("value"))
+    return gram_by_part(rows, F.lit(0), features, label).drop("part")
 
 
-def solve_normal_equations(gram: DataFrame) -> np.ndarray:
-    """Weights solving XᵀX w = Xᵀy from the aggregated Gram cells; raises when singular."""
-    cells = gram.collect()
+def solve_normal_equations(cells: list) -> np.ndarray:
+    """Weights solving XᵀX w = Xᵀy from collected Gram cells, summed over parts; raises when singular."""
     if not cells:
         raise SingularSystemError("no rows to fit")
     p = max(r["a"] for r in cells) + 1
     m = np.zeros((p, p + 1))
     for r in cells:
-        m[r["a"], r["b"]] = r["value"]
+        m[r["a"], r["b"]] += r["value"]
     xtx, xty = m[:, :p], m[:, p]
     if np.linalg.matrix_rank(xtx) < p:
         raise SingularSystemError("XᵀX is singular: the features are linearly dependent")
@@ -91,7 +89,7 @@ def solve_normal_equations(gram: DataFrame) -> np.ndarray:
 def fit_ols(rows: DataFrame, intercept: bool = True, features: str = "features", label: str = "label") -> LinearModel:
     """Least-squares fit without regularisation."""
     data = add_intercept(rows, features) if intercept else rows
-    weights = solve_normal_equations(gram_matrix(data, features, label))
+    weights = solve_normal_equations(gram_matrix(data, features, label).collect())
     return LinearModel(tuple(float(w) for w in weights), intercept)
 
 
@@ -115,6 +113,30 @@ def predict(rows: DataFrame, model: LinearModel, features: str = "features", lab
     )
 
 
+def cross_validate(rows: DataFrame, folds: int = 10, features: str = "features", label: str = "label") -> DataFrame:
+    """(fold, test_rows, train_rmse, test_rmse) of least squares fitted without each fold in turn.
+
+    A row's fold is ``row_id`` modulo ``folds``. One pass sums the Gram block of every fold, a second
+    one the errors of all fits; only these sums reach the driver. Raises when a fit is singular.
+    """
+    labelled = rows.where(F.col(label).isNotNull()).withColumn("_fold", F.pmod("row_id", F.lit(folds)))
+    cells = gram_by_part(add_intercept(labelled, features), F.col("_fold"), features, label).collect()
+    sums = [F.count(F.lit(1)).alias("n")]
+    present = sorted({r["part"] for r in cells})
+    for fold in present:
+        weights = tuple(float(w) for w in solve_normal_equations([r for r in cells if r["part"] != fold]))
+        error = F.pow(F.col(label) - linear_score(F.col(features), weights, True), 2)
+        sums.append(F.sum(error).alias(f"e{fold}"))
+    errors = {r["_fold"]: r for r in labelled.groupBy("_fold").agg(*sums).collect()}
+    scores = []
+    for fold in present:
+        others = [errors[f] for f in present if f != fold]
+        train = sum(r[f"e{fold}"] for r in others) / sum(r["n"] for r in others)
+        test = errors[fold][f"e{fold}"] / errors[fold]["n"]
+        scores.append((fold, errors[fold]["n"], train**0.5, test**0.5))
+    return rows.sparkSession.createDataFrame(scores, "fold int, test_rows bigint, train_rmse double, test_rmse double")
+
+
 def planted_weights(width: int, seed: int = 42, low: float = -2.0, high: float = 2.0) -> np.ndarray:
     """``width`` weights drawn uniformly from [low, high] with a seeded generator."""
     return np.random.default_rng(seed).uniform(low, high, width)

@@ -44,9 +44,9 @@ def raw_fields(reviews: DataFrame) -> DataFrame:
     return reviews.select("row_idx", *[empty_as_null(c).alias(c) for c in FIELDS])
 
 
-def clean_fields(reviews: DataFrame) -> DataFrame:
-    """row_idx and the four fields cleaned as the positional mapper does."""
-    return reviews.select("row_idx", *[clean_field(c).alias(c) for c in FIELDS])
+def clean_fields(reviews: DataFrame, *others: str) -> DataFrame:
+    """row_idx, the ``others`` as they are, and the four fields cleaned as the positional mapper does."""
+    return reviews.select("row_idx", *others, *[clean_field(c).alias(c) for c in FIELDS])
 
 
 def parse_votes(reviews: DataFrame) -> DataFrame:
@@ -71,12 +71,14 @@ def valid_first(reviews: DataFrame) -> DataFrame:
     return reviews.where(empty_as_null("review_id").isNotNull()).select("row_idx", *FIELDS)
 
 
-def valid_any(reviews: DataFrame) -> DataFrame:
-    """Rows the ``any`` policy accepts, cleaned: non-empty game and review id, finite votes."""
-    cleaned = clean_fields(reviews)
-    return cleaned.where(
-        (F.col("app_id") != "") & (F.col("review_id") != "") & ~votes_infinite("votes_helpful")
-    )
+def accepted_by_any():
+    """Whether the ``any`` policy accepts a cleaned row: non-empty game and review id, finite votes."""
+    return (F.col("app_id") != "") & (F.col("review_id") != "") & ~votes_infinite("votes_helpful")
+
+
+def valid_any(reviews: DataFrame, *others: str) -> DataFrame:
+    """Rows the ``any`` policy accepts, cleaned, with the columns ``others`` as they are."""
+    return clean_fields(reviews, *others).where(accepted_by_any())
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
@@ -157,6 +159,71 @@ def any_copy_stats(reviews: DataFrame, threshold: int = HELPFUL_THRESHOLD) -> Da
     return any_copy_stats_from_reviews(dedup_any(reviews, threshold))
 
 
+def monthly_history(reviews: DataFrame, threshold: int = HELPFUL_THRESHOLD) -> DataFrame:
+    """Running ``any`` statistics per game and month (its first day, UTC).
+
+    A review counts from its earliest copy, and as helpful from its earliest helpful copy. A month
+    in which neither happens has no row.
+    """
+    rows = valid_any(reviews, "timestamp_created").withColumn(
+        "helpful_at",
+        F.when(is_helpful(lenient_votes("votes_helpful"), threshold), F.col("timestamp_created")),
+    )
+    starts = rows.groupBy("app_id", "review_id").agg(
+        F.min("timestamp_created").alias("created"), F.min("helpful_at").alias("helpful")
+    )
+
+    def month(c: str):
+        return F.trunc(F.to_utc_timestamp(c, F.current_timezone()), "month").alias("month")
+
+    events = starts.select(
+        "app_id",
+        F.explode(
+            F.array(
+                F.struct(month("created"), F.lit(1).alias("new"), F.lit(0).alias("helpful")),
+                F.struct(month("helpful"), F.lit(0).alias("new"), F.lit(1).alias("helpful")),
+            )
+        ).alias("e"),
+    ).where(F.col("e.month").isNotNull())
+    months = events.groupBy("app_id", "e.month").agg(
+        F.sum("e.new").alias("new_reviews"), F.sum("e.helpful").alias("new_helpful")
+    )
+    so_far = Window.partitionBy("app_id").orderBy("month")
+    return (
+        months.withColumn("total_reviews", F.sum("new_reviews").over(so_far))
+        .withColumn("helpful_reviews_count", F.sum("new_helpful").over(so_far))
+        .withColumn("helpful_percentage", pct_even("helpful_reviews_count", "total_reviews"))
+    )
+
+
+def reconcile_policies(reviews: DataFrame, threshold: int = HELPFUL_THRESHOLD) -> DataFrame:
+    """Per cleaned game id, the counts of the ``raw`` and the ``any`` policy and what parts them.
+
+    spark_reviews = rejected_rows + repeated_rows + hadoop_reviews in every row, named like the
+    sources of the published marts.
+    """
+    strict = is_helpful(strict_votes(empty_as_null("votes_helpful")), threshold)
+    rows = clean_fields(reviews.withColumn("raw_helpful", strict), "raw_helpful")
+    every = rows.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("spark_reviews"),
+        F.count_if(~accepted_by_any()).alias("rejected_rows"),
+        F.count_if("raw_helpful").alias("spark_helpful"),
+    )
+    distinct = any_copy_stats(reviews, threshold).select(
+        "app_id", F.col("total_reviews").alias("_total"), F.col("helpful_reviews_count").alias("_helpful")
+    )
+    total = F.coalesce("_total", F.lit(0))
+    return every.join(distinct, "app_id", "left").select(
+        "app_id",
+        "spark_reviews",
+        "rejected_rows",
+        (F.col("spark_reviews") - F.col("rejected_rows") - total).alias("repeated_rows"),
+        total.alias("hadoop_reviews"),
+        "spark_helpful",
+        F.coalesce("_helpful", F.lit(0)).alias("hadoop_helpful"),
+    )
+
+
 def raw_group_counts(reviews: DataFrame, votes: str = "strict", threshold: int = HELPFUL_THRESHOLD) -> DataFrame:
     """Total and helpful rows per exact (app_id, app_name), every row counted."""
     parse = strict_votes if votes == "strict" else lenient_votes

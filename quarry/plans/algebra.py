@@ -64,6 +64,11 @@ def ols_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.predict(rows, rg.fit_ols(rows, True))
 
 
+def ols_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-fold cross-validation of the least-squares fit: its error on seen and unseen rows."""
+    return rg.cross_validate(_samples(spark, tables_dir))
+
+
 def synthetic_targets(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Planted targets 1.5 + w·x + e for the training features."""
     targets, _ = rg.synthetic_targets(_samples(spark, tables_dir), seed)

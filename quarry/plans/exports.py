@@ -21,33 +21,32 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.scan_named_fields(src.export_records(exports))
 
 
-def quarantine(positional: DataFrame, path: str) -> None:
-    """Write rejected records (export_id, record_no, n_fields, reason) to ``path``."""
-    src.rejected(positional).write.mode("overwrite").parquet(path)
+def ingest(spark: SparkSession, tables_dir: str, report_dir: str) -> DataFrame:
+    """Flagged reviews that the positional ingest emits.
 
-
-def csv_scan_positional(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Flagged reviews the positional ingest emits; rejected records go to quarantine.
-
-    The parsed records are checkpointed once, so quarantine, counts and emitted rows share
-    one pass over the file bytes.
+    Rejected records go to ``quarantine`` and the counts of every file to ``counts``, both new
+    Parquet folders below ``report_dir``. The records are parsed once for all three.
     """
-    _, positional = _positional(spark, tables_dir)
-    if quarantine_path is not None:
-        positional = durable(positional)
-        quarantine(positional, quarantine_path)
+    exports, positional = _positional(spark, tables_dir)
+    positional = durable(positional)
+    src.rejected(positional).write.parquet(f"{report_dir}/quarantine")
+    src.ingest_counts(exports, positional).write.parquet(f"{report_dir}/counts")
     return src.emitted(positional)
 
 
+def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the export files, with the reports in a fresh folder; the emitted reviews."""
+    return ingest(spark, tables_dir, scratch_path(spark, "ingest"))
+
+
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports, positional = _positional(spark, tables_dir)
     return src.ingest_counts(exports, positional)
 
 
 def helpful_reviews_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Any-copy statistics over the emitted records of the raw export files."""
-    _, positional = _positional(spark, tables_dir)
-    rows = src.emitted(positional).select(
+    """Ingest the export files; any-copy statistics over the emitted reviews."""
+    rows = csv_scan_positional(spark, tables_dir).select(
         "app_id",
         "app_name",
         "review_id",
@@ -55,8 +54,3 @@ def helpful_reviews_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct("export_id", "record_no").alias("_order"),
     )
     return review_ops.any_copy_stats_from_reviews(review_ops.dedup_any_rows(rows, "_order"))
-
-
-def csv_scan_positional_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The positional ingest with its quarantine written to a fresh scratch folder."""
-    return csv_scan_positional(spark, tables_dir, scratch_path(spark, "quarantine"))

@@ -6,9 +6,11 @@ Each job takes a SparkSession and the folder holding the input tables, and retur
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import reviews as ops
-from quarry.session import read_table
+from quarry.session import durable, read_table
+from quarry.sources.csv_files import read_csv_folder
 
 REVIEW_COLUMNS = ["row_idx", "app_id", "app_name", "review_id", "votes_helpful"]
 
@@ -33,6 +35,30 @@ def helpful_reviews_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.raw_stats(load_reviews(spark, tables_dir))
 
 
+def statistics_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of all three policies over a folder of CSV export files, tagged by ``policy``."""
+    rows = durable(read_csv_folder(spark, folder, *ops.FIELDS))
+    first, any_copy, raw = (
+        stats.select(F.lit(policy).alias("policy"), *ops.STATS_COLUMNS)
+        for policy, stats in (
+            ("first", ops.first_copy_stats(rows)),
+            ("any", ops.any_copy_stats(rows)),
+            ("raw", ops.raw_stats(rows)),
+        )
+    )
+    return first.unionByName(any_copy).unionByName(raw)
+
+
+def helpful_reviews_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and month: new reviews and the statistics up to that month."""
+    return ops.monthly_history(read_table(spark, tables_dir, "game_reviews"))
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: why counts over every row differ from counts over distinct valid reviews."""
+    return ops.reconcile_policies(load_reviews(spark, tables_dir))
+
+
 def clean_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's four fields cleaned as the positional mapper does."""
     return ops.clean_fields(load_reviews(spark, tables_dir))

@@ -38,6 +38,11 @@ def _marker(mart_dir: str, run_date: str) -> str:
     return f"{mart_dir.rstrip('/')}/_published/{run_date}"
 
 
+def report_path(mart_dir: str, run_date: str) -> str:
+    """Where the report of a date is written, as JSON lines."""
+    return f"{mart_dir.rstrip('/')}/_reports/{run_date}"
+
+
 def is_published(spark: SparkSession, mart_dir: str, run_date: str) -> bool:
     """True when all partitions of ``run_date`` were written; a run that stopped halfway does not count."""
     return path_exists(spark, f"{_marker(mart_dir, run_date)}/_SUCCESS")
@@ -47,7 +52,8 @@ def publish_marts(reviews: DataFrame, mart_dir: str, run_date: str = DEFAULT_RUN
     """Write the run date's partitions (source, calc_date); skip a date already published.
 
     Dynamic partition overwrite replaces only the partitions being written, so a retried run
-    cannot duplicate rows and other dates stay untouched. Returns True when it wrote.
+    cannot duplicate rows and other dates stay untouched. The top games of each source are then
+    written as the date's report. Returns True when it wrote.
     """
     spark = reviews.sparkSession
     if is_published(spark, mart_dir, run_date):
@@ -59,6 +65,8 @@ def publish_marts(reviews: DataFrame, mart_dir: str, run_date: str = DEFAULT_RUN
         .partitionBy("source", "calc_date")
         .parquet(mart_dir)
     )
+    report = mart_report(published_rows(spark, mart_dir, run_date))
+    report.coalesce(1).write.mode("overwrite").json(report_path(mart_dir, run_date))
     spark.range(1).write.mode("overwrite").parquet(_marker(mart_dir, run_date))
     return True
 
