@@ -1,10 +1,10 @@
 """Benchmark items in a corpus, also with other numbers, names and units.
 
 Texts are brought to templates: numbers, capitalised words and units of measure become typed
-placeholders. Benchmark items are cut into windows at every word, documents into adjoining windows,
-so a copied passage of eleven words or more holds at least one whole window of the document, and an
-equality join finds it. Each hit is then laid over the item: enough of its plain words must agree,
-and every value of a placeholder must have been replaced by one and the same value throughout.
+placeholders. Benchmark items and documents are cut into windows at every word, and an equality join
+finds those in common; a shorter item is one window. Each hit is then laid over the item: enough of
+its plain words must agree, and every value of a placeholder must have been replaced by one and the
+same value throughout.
 Only SQL functions are used.
 """
 
@@ -41,23 +41,29 @@ def _is_plain(word: Column) -> Column:
     return ~word.isin(_NAME, _NUMBER, _UNIT, "")
 
 
-def _windows(text: Column, step: int) -> Column:
-    """Array of ``(at, key)`` for the windows of a text's template that start every ``step`` words."""
+def _cut(words: Column, size: int | Column) -> Column:
+    """Array of ``(at, key)`` for the windows of ``size`` words that start at every word."""
+    last = F.greatest(F.size(words) - size, F.lit(0))
+    each = F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, size)).alias("key")))
+    return F.when(F.size(words) >= size, each).otherwise(F.array().cast("array<struct<at:int,key:bigint>>"))
 
-    def cut(words: Column) -> Column:
-        last = F.floor((F.size(words) - WINDOW) / step).cast("int")
-        each = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda k: F.struct((k * step).alias("at"), F.xxhash64(F.slice(words, k * step + 1, WINDOW)).alias("key")))
-        return F.when(F.size(words) >= WINDOW, each)
 
-    # a one-element array holds the words while all windows are cut from them
-    return F.transform(F.array(_words(template(text))), cut)[0]
+def _windows(text: Column, kinds: list[tuple[bool, int]]) -> Column:
+    """The windows of a text, for every kind: whether its words are taken as written, and how many."""
+    # one-element arrays hold the words while all windows are cut from them
+    cut = lambda words, size: F.transform(F.array(words), lambda held: _cut(held, size))[0]
+    return F.concat(*[cut(_words(text if written else template(text)), size) for written, size in kinds])
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    words = _words(template(F.col("item")))
-    placed = items.select("item_id", words.alias("words"), F.explode(_windows(F.col("item"), 1)).alias("w"))
-    plain = F.size(F.filter(F.slice("words", F.col("w.at") + 1, WINDOW), _is_plain))
-    return placed.where(plain >= PLAIN).select("item_id", F.size("words").alias("n"), F.col("w.at").alias("item_at"), F.col("w.key").alias("key"))
+    """Windows that tell an item apart; an item without any gives its first words as written."""
+    sized = items.select("item_id", _words(F.col("item")).alias("own"), _words(template(F.col("item"))).alias("words")).withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
+    plain = lambda w: F.size(F.filter(F.slice("words", w["at"] + 1, F.col("size")), _is_plain))
+    telling = sized.withColumn("telling", F.filter(_cut(F.col("words"), F.col("size")), lambda w: plain(w) >= PLAIN))
+    first = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(F.slice("own", F.lit(1), F.col("size"))).alias("key")))
+    written = F.size("telling") == 0
+    chosen = telling.select("item_id", F.size("words").alias("n"), "size", written.alias("written"), F.explode(F.when(written, first).otherwise(F.col("telling"))).alias("w"))
+    return chosen.select("item_id", "n", "size", "written", F.col("w.at").alias("item_at"), F.col("w.key").alias("key"))
 
 
 def _overlaid(hits: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,18 +91,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``renamed`` (placeholder values that differ: 0 for a verbatim copy). An item found at several
     places is reported at the first.
 
-    Whole texts are searched. Items need eleven words; shorter ones are found if a window of the
-    document falls inside. Null and empty texts hold nothing; empty tables give an empty result.
-    Rows that repeat an id count as one document or item.
+    Whole texts are searched, for items of any length. An item with fewer than PLAIN plain words is
+    found only as written, and then wherever it stands: leave out items such as a lone "yes" if they
+    should not count. Null and empty texts hold nothing; empty tables give an empty result. Rows that
+    repeat an id count as one document or item.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("item")).where("item is not null").dropDuplicates(["item_id"])
+    text = F.btrim(F.col("text").cast("string"), F.lit(" \t\n\x0b\f\r"))
+    items = benchmark.select("item_id", text.alias("item")).where("item <> ''").dropDuplicates(["item_id"])
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     windows = _benchmark_windows(items)
-    parts = 1 + windows.count() // PART
-    cut = texts.select("doc_id", "text", F.explode(_windows(F.col("text"), WINDOW)).alias("w"))
+    counts = windows.groupBy("written", "size").count().collect()  # two rows for each size up to WINDOW at most
+    parts = 1 + sum(r["count"] for r in counts) // PART
+    kinds = sorted((r["written"], r["size"]) for r in counts) or [(False, WINDOW)]
+    cut = texts.select("doc_id", "text", F.explode(_windows(F.col("text"), kinds)).alias("w"))
     hits = None
     for part in range(parts):
-        own = windows.where(F.pmod(F.hash("key"), F.lit(parts)) == part)  # PART rows, about
+        own = windows.where(F.pmod(F.hash("key"), F.lit(parts)) == part).drop("size", "written")  # PART rows, about
         found = cut.join(F.broadcast(own), F.col("w.key") == F.col("key"))
         start = F.col("w.at") - F.col("item_at")
         # only hits keep text, and of it only the words that the item would cover

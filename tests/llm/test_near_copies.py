@@ -82,3 +82,10 @@ def test_benchmark_items_are_found_with_other_values(spark):
     found = {(r.doc_id, r.item_id, r.renamed > 0) for r in contaminated(docs, benchmark).collect()}
     assert found == {(1, 2, False), (2, 1, True), (None, 2, False)}
     assert sorted(r.doc_id or 0 for r in without_benchmark(docs, benchmark).collect()) == [0, 3, 4, 5, 6]
+
+
+def test_short_benchmark_items_are_found_at_every_word(spark):
+    items = [(1, "which of these rivers is longest"), (2, "how many apples are left"), (3, "Who wrote Hamlet?"), (4, " why so\n"), (5, "name the three parts of an atom now please")]
+    docs = spark.createDataFrame([(10 * i + shift, " ".join(["so"] * shift + [text.strip(), "end"])) for i, text in items for shift in range(6)] + [(99, "Who wrote Faust?")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.word_at) for r in contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(10 * i + shift, i, shift) for i, _ in items for shift in range(6)}
