@@ -3,8 +3,9 @@
 Texts are brought to templates: numbers, capitalised words and units of measure become typed
 placeholders. Benchmark items and documents are cut into windows at every word, and an equality join
 finds those in common; a shorter item is one window. Each hit is then laid over the item: enough of
-its plain words must agree, and every value of a placeholder must have been replaced by one and the
-same value throughout.
+its plain words must agree there, or a long run of words, or enough words in runs at places near each
+other, as in a copy with words put in. Every value of a placeholder must have been replaced by one and
+the same value throughout.
 Only SQL functions are used.
 """
 
@@ -19,6 +20,8 @@ WINDOW, PLAIN = 6, 3
 PART = 1_000_000
 #: Share of an item's plain words that must agree, and their least number.
 SHARE, LEAST = 0.5, 8
+#: Words in a run, and plain words in several runs together, that are enough for an item of any length.
+RUN, MANY = 13, 30
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _NAME, _NUMBER, _UNIT = "Name", "0", "Unit"
@@ -66,20 +69,59 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     return chosen.select("item_id", "n", "size", "written", F.col("w.at").alias("item_at"), F.col("w.key").alias("key"))
 
 
-def _overlaid(hits: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare every hit word by word with its item."""
+def _in_runs(marks: Column, agreeing: str) -> Column:
+    """Array with ``R`` for each mark in a run of at least WINDOW agreeing ones."""
+    places = "|".join(f"(?<=[{agreeing}]{{{k}}})[{agreeing}](?=[{agreeing}]{{{WINDOW - 1 - k}}})" for k in range(WINDOW))
+    return F.split(F.regexp_replace(marks, places, "R"), "")
+
+
+def _slots(words: Column) -> Column:
+    """Distinct values of placeholders, each with the value found in its place."""
     bare = lambda word: F.regexp_replace(word, r"^\p{Punct}+|\p{Punct}+$", "")
+    return F.array_distinct(F.transform(F.filter(words, lambda w: ~_is_plain(w["wanted"])), lambda w: F.struct(bare(w["own"]).alias("own"), bare(w["found"]).alias("found"))))
+
+
+def _one_to_one(slots: str) -> Column:
+    return (F.size(F.array_distinct(F.col(f"{slots}.own"))) == F.size(slots)) & (F.size(F.array_distinct(F.col(f"{slots}.found"))) == F.size(slots))
+
+
+def _renamed(slots: Column) -> Column:
+    return F.size(F.filter(slots, lambda s: s["own"] != s["found"]))
+
+
+def _overlaid(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """Compare every hit word by word with its item, and add up the parts that lie near each other."""
     pairs = hits.join(items.select("item_id", _words(F.col("item")).alias("own"), _words(template(F.col("item"))).alias("own_template")), "item_id")
-    pairs = pairs.withColumn("found_template", _words(template(F.array_join("found", " "))))
+    pairs = pairs.withColumn("found_template", _words(template(F.array_join("found", " ")))).withColumn("n", F.size("own")).withColumn("plain", F.size(F.filter("own_template", _is_plain)))
     pairs = pairs.withColumn("own", F.slice("own", F.col("skipped") + 1, F.size("found"))).withColumn("wanted", F.slice("own_template", F.col("skipped") + 1, F.size("found")))
-    zipped = F.arrays_zip("own", "wanted", "found", "found_template")
-    pairs = pairs.withColumn("same", F.filter(zipped, lambda w: w["wanted"] == w["found_template"])).withColumn("plain", F.size(F.filter("own_template", _is_plain)))
-    slots = F.filter("same", lambda w: ~_is_plain(w["wanted"]))
-    pairs = pairs.withColumn("slots", F.array_distinct(F.transform(slots, lambda w: F.struct(bare(w["own"]).alias("own"), bare(w["found"]).alias("found")))))
-    agreed = F.size(F.filter("same", lambda w: _is_plain(w["wanted"])))
-    one_to_one = (F.size(F.array_distinct(F.transform("slots", lambda s: s["own"]))) == F.size("slots")) & (F.size(F.array_distinct(F.transform("slots", lambda s: s["found"]))) == F.size("slots"))
-    kept = pairs.withColumn("agreed", agreed).where((F.col("agreed") >= F.greatest(SHARE * F.col("plain"), F.least("plain", F.lit(LEAST)))) & one_to_one)
-    return kept.select("doc_id", "item_id", "word_at", "agreed", F.size(F.filter("slots", lambda s: s["own"] != s["found"])).alias("renamed"))
+    # p: plain word in common, v: the same value, r: another value of the same type
+    mark = lambda w: F.when((w["own"] == w["found"]) | (w["wanted"] == w["found_template"]), F.when(_is_plain(w["wanted"]), "p").when(w["own"] == w["found"], "v").otherwise("r")).otherwise("-")
+    pairs = pairs.withColumn("marks", F.array_join(F.transform(F.arrays_zip("own", "wanted", "found", "found_template"), mark), ""))
+    places = F.sequence(F.col("skipped"), F.col("skipped") + F.size("found") - 1).alias("at")
+    pairs = pairs.withColumn("words", F.arrays_zip(places, "own", "wanted", "found", F.split("marks", "").alias("mark"), _in_runs(F.col("marks"), "pvr").alias("run"), _in_runs(F.col("marks"), "pv").alias("copied")))
+    pairs = pairs.withColumn("slots", _slots(F.filter("words", lambda w: w["mark"] != "-"))).withColumn("runs", F.filter("words", lambda w: w["run"] == "R")).withColumn("run_slots", _slots(F.col("runs")))
+
+    agreed = F.length(F.regexp_replace("marks", "[^p]", ""))
+    copied = (F.length("marks") == F.col("n")) & ~F.regexp_like("marks", F.lit("[-r]"))
+    alike = (F.col("plain") >= PLAIN) & (agreed >= F.greatest(SHARE * F.col("plain"), F.least("plain", F.lit(LEAST)))) & _one_to_one("slots")
+    steady = _one_to_one("run_slots")
+    long = F.regexp_like("marks", F.lit(f"[pv]{{{RUN}}}")) | (steady & F.regexp_like("marks", F.lit(f"(?=[pvr]{{{RUN}}})(?:[vr]*+p){{{LEAST}}}")))
+    part = F.when(steady, F.col("runs")).otherwise(F.filter("words", lambda w: w["copied"] == "R"))
+    judged = pairs.select(
+        "doc_id", "item_id", "word_at", "n", "plain", long.alias("long"), part.alias("part"),
+        F.when(copied | alike, F.struct("word_at", agreed.alias("agreed"), _renamed(F.col("slots")).alias("renamed"))).alias("whole"),
+    ).where("whole is not null or size(part) > 0")
+
+    # every two places less than an item's length apart share a stretch
+    stretch = F.floor(F.col("word_at") / F.col("n"))
+    near = judged.withColumn("stretch", F.explode(F.array(stretch - 1, stretch))).groupBy("doc_id", "item_id", "stretch").agg(
+        F.min("whole").alias("whole"), F.max("long").alias("long"), F.first("plain").alias("plain"),
+        F.max(F.struct(F.size("part").alias("size"), (-F.col("word_at")).alias("before"))).alias("largest"), F.flatten(F.collect_list("part")).alias("parts"),
+    )
+    near = near.withColumn("agreed", F.size(F.array_distinct(F.transform(F.filter("parts", lambda w: w["mark"] == "p"), lambda w: w["at"]))))
+    enough = F.col("long") | (F.col("agreed") >= F.greatest(F.least(SHARE * F.col("plain"), F.lit(MANY)), F.least("plain", F.lit(LEAST))))
+    summed = F.when(enough, F.struct((-F.col("largest.before")).alias("word_at"), "agreed", _renamed(_slots(F.col("parts"))).alias("renamed")))
+    return near.select("doc_id", "item_id", F.coalesce("whole", summed).alias("m")).where("m is not null")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -89,7 +131,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are ignored. The result has one row per document and item found in it: ``doc_id``, ``item_id``,
     ``word_at`` (the word where the item begins, from 0), ``agreed`` (plain words in common) and
     ``renamed`` (placeholder values that differ: 0 for a verbatim copy). An item found at several
-    places is reported at the first.
+    places is reported at the first; one found in parts, where its largest part puts its beginning.
 
     Whole texts are searched, for items of any length. An item with fewer than PLAIN plain words is
     found only as written, and then wherever it stands: leave out items such as a lone "yes" if they
@@ -114,8 +156,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = found.select("doc_id", "item_id", start.alias("word_at"), F.greatest(-start, F.lit(0)).alias("skipped"), region.alias("found"))
         hits = found if hits is None else hits.union(found)
     verified = _overlaid(hits.dropDuplicates(["doc_id", "item_id", "word_at"]), items)
-    first = verified.groupBy("doc_id", "item_id").agg(F.min(F.struct("word_at", "agreed", "renamed")).alias("m"))
-    return first.select("doc_id", "item_id", "m.*")
+    return verified.groupBy("doc_id", "item_id").agg(F.min("m").alias("m")).select("doc_id", "item_id", "m.*")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

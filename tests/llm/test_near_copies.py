@@ -84,6 +84,22 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted(r.doc_id or 0 for r in without_benchmark(docs, benchmark).collect()) == [0, 3, 4, 5, 6]
 
 
+def _made_up_words(start, n):
+    return " ".join(f"{'abcdefghij'[k // 10 % 10]}{'klmnopqrst'[k % 10]}{'uvwxyz'[k // 100]}" for k in range(start, start + n))
+
+
+def test_parts_of_benchmark_items_are_found(spark):
+    long, short = _made_up_words(0, 300), _made_up_words(300, 30).split()
+    passage = " ".join(long.split()[120:220])
+    broken = " ".join([*short[:10], "put", *short[10:20], "in", *short[20:]])
+    third = " ".join(["other words stand here", *short[:10], "and here"])
+    changed = " ".join("other" if k % 10 == 9 else w for k, w in enumerate(passage.split()))
+    docs = spark.createDataFrame([(1, f"before it {passage} after it"), (2, f"so {broken} it ends"), (3, third), (4, changed)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, long), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.word_at, r.agreed, r.renamed) for r in contaminated(docs, benchmark).collect()}
+    assert found == {(1, 1): (2 - 120, 100, 0), (2, 2): (1, 30, 0), (4, 1): (-120, 90, 0)}
+
+
 def test_short_benchmark_items_are_found_at_every_word(spark):
     items = [(1, "which of these rivers is longest"), (2, "how many apples are left"), (3, "Who wrote Hamlet?"), (4, " why so\n"), (5, "name the three parts of an atom now please")]
     docs = spark.createDataFrame([(10 * i + shift, " ".join(["so"] * shift + [text.strip(), "end"])) for i, text in items for shift in range(6)] + [(99, "Who wrote Faust?")], "doc_id long, text string")
