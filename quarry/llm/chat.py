@@ -21,8 +21,6 @@ from quarry.session import ship_package
 Message = dict[str, str]
 #: Stands in for a turn's text where its place is looked for (a private-use character).
 MARK = "\ue000"
-#: Turns of the prefix that are rendered again for the next turn; templates may look back this far.
-LOOK_BACK = 8
 
 TURNS = (
     "conv_id long, position long, role string, text string, formatted string, start long, text_start long, "
@@ -64,7 +62,7 @@ def locate(template: Callable[[list[Message]], str], before: list[Message], turn
     return whole, added, at - size, len(added) - (len(probe) - at - len(MARK)), not kept
 
 
-def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = marked_turns, learn_from: str = "assistant") -> DataFrame:
+def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = marked_turns, learn_from: str = "assistant", turns_alone: bool = False) -> DataFrame:
     """Format conversations and locate every turn.
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``. The result has one row per turn:
@@ -73,10 +71,14 @@ def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = ma
     model learns from it, and whether the template rewrote earlier output.
 
     Turns are ordered by ``turn``, then role and text; nulls come first and count as empty; rows
-    with a null ``conv_id`` form one conversation. Rows stream through a task in that order, so a
-    conversation of any length needs memory for its last turns only. Other columns are ignored; an
-    empty table gives an empty result.
+    with a null ``conv_id`` form one conversation. Other columns are ignored; an empty table gives an
+    empty result.
+
+    Rows stream through a task in that order. The template gets all turns up to the one at hand, so
+    its work grows with the square of a conversation's length. ``turns_alone`` declares that it formats
+    each turn by itself, as :func:`marked_turns` does; it then gets one turn at a time.
     """
+    turns_alone = turns_alone or template is marked_turns
     ship_package(turns.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,11 +92,11 @@ def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = ma
                 turn = {"role": role, "text": text}
                 rendered, added, lo, hi, rewrites = locate(template, before, turn, rendered)
                 rows.append((conv, position, role, text, added, start, start + lo, start + hi, role == learn_from, rewrites))
-                before.append(turn)
                 position, start = position + 1, start + len(added)
-                if len(before) >= 2 * LOOK_BACK:
-                    before = before[-LOOK_BACK:]
-                    rendered = template(before)
+                if turns_alone:
+                    rendered = ""
+                else:
+                    before.append(turn)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in TURNS.split(", ")])
             yield out.astype({"conv_id": "Int64"})
 

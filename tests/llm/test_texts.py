@@ -45,3 +45,17 @@ def test_templates_that_rewrite_history_are_reported(spark):
     turns = spark.createDataFrame([(1, k, "user", f"t{k}") for k in range(3)], "conv_id long, turn int, role string, text string")
     counted = lambda messages: f"{len(messages)}:" + "|".join(m["text"] for m in messages)
     assert [r.rewrites_history for r in chat.format_turns(turns, counted).orderBy("position").collect()] == [False, True, True]
+
+
+def test_templates_get_the_whole_conversation(spark):
+    rows = [(1, k, "system" if k == 0 else "user" if k % 2 else "assistant", f"made-up turn {k}") for k in range(41)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+
+    def numbered(messages):
+        assert messages[0]["role"] == "system"
+        return "".join(f"[{k} {m['role']} of {messages[0]['role']}] {m['text']}\n" for k, m in enumerate(messages))
+
+    found = chat.format_turns(turns, numbered).orderBy("position").collect()
+    whole = "".join(r.formatted for r in found)
+    assert whole == "".join(f"[{k} {role} of system] {text}\n" for _, k, role, text in rows)
+    assert all(whole[r.text_start : r.text_end] == r.text for r in found[1:]) and not any(r.rewrites_history for r in found)
