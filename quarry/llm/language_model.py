@@ -1,12 +1,13 @@
-"""Interpolated modified Kneser-Ney language model of word pairs, counted by Spark.
+"""Interpolated modified Kneser-Ney language model of any order from 2 on, counted by Spark.
 
 Counting leaves a model of sorted arrays in a folder that all executors mount: the word hashes
-with their counts, cut into parts by hash range, and the word pairs with theirs. Scoring tasks
-memory-map the arrays, so the pages in use are shared between the workers of a machine and the
-model may be larger than their memory. Each array is written by one task, under a temporary name
-first, so a task that runs twice does no harm.
+with their counts, cut into parts by hash range, and the word pairs with theirs. Longer runs of words
+(grams) are kept as 64-bit hashes. Pairs and grams below the highest order count the distinct words
+before them. Scoring tasks memory-map the arrays, so the pages in use are shared between the workers
+of a machine and the model may be larger than their memory. Each array is written by one task, under
+a temporary name first, so a task that runs twice does no harm.
 
-A text is its words and one end mark; its first word follows an end mark. Word numbers are places
+A text is its words and one end mark; its first word follows end marks. Word numbers are places
 in the sorted hashes, which allows for 2^32 distinct words.
 """
 
@@ -96,6 +97,7 @@ class Shape(NamedTuple):
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     pairs: int  # distinct pairs
+    gram_discounts: tuple[tuple[float, float, float], ...] = ()  # of three words and more
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -149,6 +151,33 @@ def _pair_part(pairs: np.ndarray, parts: int) -> np.ndarray:
     return (mix(pairs) % np.uint64(parts)).astype(np.int32)
 
 
+def _histories(numbers: np.ndarray, end: int, order: int) -> np.ndarray:
+    """Every token with the ``order - 1`` before it, one row each; only end marks precede a text."""
+    columns = [numbers]
+    for back in range(1, order):
+        before = np.r_[np.full(back, end, numbers.dtype), numbers][: len(numbers)]
+        columns.append(before if back == 1 else np.where(columns[-1] == end, columns[-1], before))
+    return np.stack(columns[::-1], axis=1)
+
+
+def _gram_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words but the last, and of all words."""
+    context = key = np.zeros(len(grams), np.uint64)
+    for column in grams.T:
+        context, key = key, mix(key * np.uint64(3) + column.astype(np.uint64) + np.uint64(1))
+    return context, key
+
+
+def _gram_rows(grams: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Counted grams. Pairs are packed; longer ones are dealt by their context, which stays in one part."""
+    if grams.shape[1] == 2:
+        pairs, counts = _counted(grams[:, 0].astype(np.uint64) << np.uint64(32) | grams[:, 1].astype(np.uint64))
+        return _rows(_pair_part(pairs, parts), pairs, counts)
+    context, key = _gram_keys(grams)
+    _, place, counts = np.unique(key, return_index=True, return_counts=True)
+    return _rows((context[place] % np.uint64(parts)).astype(np.int32), grams[place], counts)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Tokens of whole texts, about HELD_TOKENS at a time."""
     held, size = [], 0
@@ -163,13 +192,15 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def fit(docs: DataFrame, folder: str | None = None) -> Shape:
-    """Count the texts of ``docs`` and write the model below ``folder``.
+def fit(docs: DataFrame, folder: str | None = None, order: int = 2) -> Shape:
+    """Count the texts of ``docs`` and write a model of runs of up to ``order`` words below ``folder``.
 
     ``folder`` must be mounted on all executors; by default it is the shared checkpoint folder.
     Null texts count as empty: one end mark each. No texts give an empty model, for which every
     word is unknown.
     """
+    if order < 2:
+        raise ValueError(f"a model needs an order of 2 or more, not {order}")
     spark = docs.sparkSession
     ship_package(spark)
     folder = mounted_folder(f"{folder.rstrip('/')}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "language-model"))
@@ -201,13 +232,30 @@ def fit(docs: DataFrame, folder: str | None = None) -> Shape:
         raise ValueError("more than 2^32 distinct words")
     shape = Shape(folder, bits, parts, tuple(first), sum(r["total"] for r in sizes.values()), (0.5, 0.75, 0.9), (0.5, 0.75, 0.9), 0)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _opened(shape, Vocabulary)
         for found in _gathered(batches):  # every text ends with the mark that the next one follows
             hashes, index = np.unique(np.r_[END, found], return_inverse=True)
             numbers = vocabulary.numbers(hashes).astype(np.uint64)[index]
-            pairs, counts = _counted(numbers[:-1] << np.uint64(32) | numbers[1:])
-            yield _rows(_pair_part(pairs, parts), pairs, counts)
+            yield _gram_rows(_histories(numbers[1:].astype(np.uint32), numbers[0], order), parts)
+
+    def write_grams(size: int):
+        def write(table: pa.Table) -> pa.Table:
+            part = table["part"][0].as_py()
+            grams = np.frombuffer(b"".join(x.as_py() for x in table["keys"]), np.uint32).reshape(-1, size)
+            counts = np.frombuffer(b"".join(x.as_py() for x in table["counts"]), np.uint32)
+            keys, place, index = np.unique(_gram_keys(grams)[1], return_index=True, return_inverse=True)
+            grams, counts = grams[place], np.bincount(index, counts).astype(np.int64)
+            contexts, index = np.unique(_gram_keys(grams)[0], return_inverse=True)
+            sums = [np.bincount(index, counts, len(contexts))] + [np.bincount(index[np.minimum(counts, 3) == k], minlength=len(contexts)) for k in (1, 2, 3)]
+            _write(folder, f"grams{size}-{part}.npy", keys)
+            _write(folder, f"gram-counts{size}-{part}.npy", counts.astype(np.uint32))
+            _write(folder, f"contexts{size}-{part}.npy", contexts)
+            _write(folder, f"context-counts{size}-{part}.npy", np.stack(sums, axis=1).astype(np.uint32))
+            _write(folder, f"frequency{size}-{part}.npy", np.bincount(np.minimum(counts, 5), minlength=6)[1:5])
+            return pa.Table.from_batches([_gram_rows(grams[:, 1:], parts)])
+
+        return write
 
     def write_pairs(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
@@ -216,10 +264,12 @@ def fit(docs: DataFrame, folder: str | None = None) -> Shape:
         _write(folder, f"more-{part}.npy", pairs[counts > 1])
         _write(folder, f"more-counts-{part}.npy", counts[counts > 1].astype(np.uint32))
         kind = np.minimum(counts, 3).astype(np.uint64)
-        before = (pairs >> np.uint64(32)) << np.uint64(2) | kind  # word before, with the kind of its count
-        after = (pairs & np.uint64(0xFFFFFFFF)) << np.uint64(2)
-        keys, sums = _counted(np.r_[before, after])
-        ranges = np.searchsorted(np.array(first[1:], np.int64), (keys >> np.uint64(2)).astype(np.int64), side="right")
+        before = (pairs >> np.uint64(32)) << np.uint64(3)  # the word before, with the kind of its count
+        after = (pairs & np.uint64(0xFFFFFFFF)) << np.uint64(3)
+        keys, sums = _counted(np.r_[before | kind, after])
+        words_before, index = np.unique(before, return_inverse=True)
+        keys, sums = np.r_[keys, words_before | np.uint64(4)], np.r_[sums, np.bincount(index, counts).astype(np.int64)]
+        ranges = np.searchsorted(np.array(first[1:], np.int64), (keys >> np.uint64(3)).astype(np.int64), side="right")
         rows = pa.Table.from_batches([_rows(ranges, keys, sums)])
         frequency = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         most = pa.array([frequency.tolist()] + [None] * (len(rows) - 1), pa.list_(pa.int64()))
@@ -228,10 +278,10 @@ def fit(docs: DataFrame, folder: str | None = None) -> Shape:
     def write_contexts(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         keys, sums = _summed(table)
-        word, kind = (keys >> np.uint64(2)).astype(np.int64) - first[part], keys & np.uint64(3)
+        word, kind = (keys >> np.uint64(3)).astype(np.int64) - first[part], keys & np.uint64(7)
         n = first[part + 1] - first[part]
-        for k, name in enumerate(("follows", "single", "double", "several")):
-            column = np.zeros(n, np.uint32)
+        for k, name in enumerate(("follows", "single", "double", "several", "followed")):
+            column = np.zeros(n, np.int64 if name == "followed" else np.uint32)
             column[word[kind == k]] = sums[kind == k]
             _write(folder, f"{name}-{part}.npy", column)
             if k == 0:
@@ -240,15 +290,25 @@ def fit(docs: DataFrame, folder: str | None = None) -> Shape:
         pairs = np.sum(frequencies, axis=0).tolist() if frequencies else [0] * 4
         return pa.table({"words": pa.array([frequency], pa.list_(pa.int64())), "pairs": pa.array([pairs], pa.list_(pa.int64())), "n": pa.array([int(sums[kind == 0].sum())], pa.int64())})
 
-    counted = texts.mapInArrow(count_pairs, _ROWS).groupBy("part").applyInArrow(write_pairs, _ROWS + ", frequency array<long>")
+    grams = texts.mapInArrow(count_grams, _ROWS)
+    for size in range(order, 2, -1):
+        grams = grams.groupBy("part").applyInArrow(write_grams(size), _ROWS)
+    counted = grams.groupBy("part").applyInArrow(write_pairs, _ROWS + ", frequency array<long>")
     found = counted.groupBy("part").applyInArrow(write_contexts, "words array<long>, pairs array<long>, n long").collect()
     made = {n for n in os.listdir(folder)}
     for k in range(max(parts, 1 << bits)):
-        for name, kind in (("once", np.uint64), ("more", np.uint64), ("more-counts", np.uint32), ("follows", np.uint32), ("single", np.uint32), ("double", np.uint32), ("several", np.uint32)):
+        for name, kind in (("once", np.uint64), ("more", np.uint64), ("more-counts", np.uint32), ("follows", np.uint32), ("single", np.uint32), ("double", np.uint32), ("several", np.uint32), ("followed", np.int64)):
             if f"{name}-{k}.npy" not in made:
                 _write(folder, f"{name}-{k}.npy", np.zeros(0, kind))
+    discounts = []
+    for size in range(3, order + 1):
+        for k in range(parts):
+            if f"frequency{size}-{k}.npy" not in made:
+                for name, value in (("grams", np.zeros(0, np.uint64)), ("gram-counts", np.zeros(0, np.uint32)), ("contexts", np.zeros(0, np.uint64)), ("context-counts", np.zeros((0, 4), np.uint32)), ("frequency", np.zeros(4, np.int64))):
+                    _write(folder, f"{name}{size}-{k}.npy", value)
+        discounts.append(_discounts(np.sum([np.load(os.path.join(folder, f"frequency{size}-{k}.npy")) for k in range(parts)], axis=0).tolist()))
     sums = lambda name: [int(x) for x in np.sum([r[name] for r in found] or [[0] * 4], axis=0)]
-    return shape._replace(pair_discounts=_discounts(sums("pairs")), word_discounts=_discounts(sums("words")), pairs=sum(r["n"] for r in found))
+    return shape._replace(pair_discounts=_discounts(sums("pairs")), word_discounts=_discounts(sums("words")), pairs=sum(r["n"] for r in found), gram_discounts=tuple(discounts))
 
 
 class Model:
@@ -258,7 +318,8 @@ class Model:
         self.shape, self.vocabulary = shape, Vocabulary(shape)
         load = lambda name: [np.load(os.path.join(shape.folder, f"{name}-{k}.npy"), mmap_mode="r") for k in range(shape.parts)]
         self.once, self.more, self.counts = load("once"), load("more"), load("more-counts")
-        self.columns = {name: self.vocabulary.column(name) for name in ("seen", "follows", "single", "double", "several")}
+        self.columns = {name: self.vocabulary.column(name) for name in ("seen", "follows", "single", "double", "several", "followed")}
+        self.grams = [[load(f"{name}{size}") for name in ("grams", "gram-counts", "contexts", "context-counts")] for size in range(3, 3 + len(shape.gram_discounts))]
 
     def of_words(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
         """Number, count, own chance and back-off of sorted distinct word hashes."""
@@ -266,8 +327,8 @@ class Model:
         numbers = self.vocabulary.numbers(hashes)
         known = numbers >= 0
         look = lambda name: self.vocabulary.values(self.columns[name], numbers[known]).astype(np.float64)
-        seen, chance, backoff = np.zeros(len(hashes)), np.zeros(len(hashes)), np.ones(len(hashes))
-        seen[known] = look("seen")
+        seen, followed, backoff = np.zeros(len(hashes)), np.zeros(len(hashes)), np.ones(len(hashes))
+        seen[known], followed[known] = look("seen"), look("followed")
         d, pairs, size = np.array([0.0, *shape.word_discounts]), max(1, shape.pairs), shape.first[-1]
         follows = np.zeros(len(hashes))
         follows[known] = look("follows")
@@ -276,8 +337,8 @@ class Model:
         chance = (follows - taken) / pairs + self._spread() / (size + 1)
         d = shape.pair_discounts
         with np.errstate(divide="ignore", invalid="ignore"):
-            backoff[known] = (d[0] * look("single") + d[1] * look("double") + d[2] * look("several")) / seen[known]
-        return {"number": numbers, "seen": seen, "chance": chance, "backoff": backoff}
+            backoff[known] = (d[0] * look("single") + d[1] * look("double") + d[2] * look("several")) / followed[known]
+        return {"number": numbers, "seen": seen, "followed": followed, "chance": chance, "backoff": backoff}
 
     def _spread(self) -> float:
         if not hasattr(self, "_left"):
@@ -306,6 +367,26 @@ class Model:
                     out[own[hit]] = 1 if counts is None else counts[at[hit]]
         return out
 
+    def _with_grams(self, chance: np.ndarray, grams: np.ndarray, discounts: tuple[float, float, float], keys: list, counts: list, contexts: list, sums: list) -> np.ndarray:
+        """Chances by grams, given those by grams that are one word shorter."""
+        context, key = _gram_keys(grams)
+        part = (context % np.uint64(self.shape.parts)).astype(np.int64)
+        part[(grams[:, :-1] < 0).any(axis=1)] = -1  # unknown words precede nothing
+        order = np.lexsort((key, part))
+        cuts = np.searchsorted(part[order], np.arange(self.shape.parts + 1))
+        out, d = chance.copy(), np.array([0.0, *discounts])
+        for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if hi == lo or not len(keys[k]):
+                continue
+            own = order[lo:hi]
+            at = np.minimum(np.searchsorted(contexts[k], context[own]), len(contexts[k]) - 1)
+            hit = contexts[k][at] == context[own]
+            own, total = own[hit], sums[k][at[hit]].astype(np.float64)
+            at = np.minimum(np.searchsorted(keys[k], key[own]), len(keys[k]) - 1)
+            n = np.where((keys[k][at] == key[own]) & (grams[own, -1] >= 0), counts[k][at], 0).astype(np.int64)
+            out[own] = (n - d[np.minimum(n, 3)] + total[:, 1:] @ d[1:] * chance[own]) / total[:, 0]
+        return out
+
     def log_chances(self, found: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(log10 chance, training count) of every token, given the token before it."""
         hashes, index = np.unique(np.r_[found, before], return_inverse=True)
@@ -317,7 +398,10 @@ class Model:
         counts = np.zeros(len(found))
         counts[known] = self.pair_counts(pairs)[place]
         taken = np.array([0.0, *self.shape.pair_discounts])[np.minimum(counts, 3).astype(int)]
-        chance = (counts - taken) / np.maximum(seen[last], 1) + info["backoff"][last] * info["chance"][now]
+        chance = (counts - taken) / np.maximum(info["followed"][last], 1) + info["backoff"][last] * info["chance"][now]
+        for size, (discounts, arrays) in enumerate(zip(self.shape.gram_discounts, self.grams), 3):
+            grams = _histories(number[now], number[np.searchsorted(hashes, END)], size)
+            chance = self._with_grams(chance, grams, discounts, *arrays)
         return np.log10(chance), seen[now]
 
 
@@ -353,7 +437,7 @@ def perplexity_scores(docs: DataFrame, shape: Shape, keep: F.Column | None = Non
     return texts.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double")
 
 
-def held_out_scores(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def held_out_scores(docs: DataFrame, folder: str | None = None, order: int = 2) -> DataFrame:
     """Learn from six sevenths of the documents (by a checksum of the id) and score all of them."""
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    return perplexity_scores(docs, fit(docs.where(~out), folder), out)
+    return perplexity_scores(docs, fit(docs.where(~out), folder, order), out)

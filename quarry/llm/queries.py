@@ -30,7 +30,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of the documents outside the held-out fold."""
-    return language_model.held_out_scores(read_table(spark, tables_dir, "documents"))
+    return language_model.held_out_scores(read_table(spark, tables_dir, "documents"), order=3)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

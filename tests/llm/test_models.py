@@ -83,3 +83,35 @@ def test_language_model(spark):
         assert got[i].n_tokens == len(t) and got[i].n_known == sum(seen[w] > 0 for w in t) and got[i].train_tokens == sum(seen.values())
         assert abs(got[i].base_score - sum(math.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in t)) < 1e-6
         assert abs(got[i].score - sum(math.log10(chance(u, w)) for u, w in zip(["</s>", *t], t))) < 1e-6
+
+
+def test_language_model_of_higher_order(spark):
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choice(WORDS[: 3 + i % 9]) for _ in range(i % 30))) for i in range(150)] + [(500, None), (501, f"never {WORDS[0]} {WORDS[1]} seen {WORDS[0]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    texts = {i: [*(t or "").split(), "</s>"] for i, t in rows}
+    train = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    for order in (3, 4):
+        got = {r.doc_id: r.score for r in language_model.held_out_scores(docs, order=order).collect()}
+        grams = lambda t: zip(*[["</s>"] * (order - 1 - k) + t[: len(t) - (order - 1 - k)] if order - 1 - k < len(t) else (["</s>"] * (order - 1 - k) + t)[: len(t)] for k in range(order)])
+        counts = {order: collections.Counter(g for t in train for g in grams(t))}
+        for size in range(order - 1, 0, -1):
+            counts[size] = collections.Counter(g[1:] for g in counts[size + 1])
+        discounts = {size: language_model._discounts([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)]) for size, c in counts.items()}
+        after = collections.defaultdict(list)
+        for c in counts.values():
+            for g, n in c.items():
+                after[g[:-1], len(g)].append(n)
+
+        def chance(gram):
+            if not gram:
+                return 1 / (len({w for t in train for w in t}) + 1)
+            size, seen = len(gram), after.get((gram[:-1], len(gram)))
+            if not seen:
+                return chance(gram[1:])
+            taken = lambda n: discounts[size][min(n, 3) - 1] if n else 0
+            n = counts[size][gram]
+            return (n - taken(n) + sum(map(taken, seen)) * chance(gram[1:])) / sum(seen)
+
+        for i, t in texts.items():
+            assert abs(got[i] - sum(math.log10(chance(g)) for g in grams(t))) < 1e-6
