@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
+
 from quarry.llm.contamination import contaminated, without_benchmark
 from quarry.llm.ngram_join import near_duplicates, one_of_each
-from quarry.llm.spots import similar_pages
+from quarry.llm.spots import signatures, similar_pages
 
 
 def _sets(text):
@@ -13,8 +15,8 @@ def _sets(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _groups(rows):
-    sets = [_sets(t) for _, t in rows]
+def _groups(rows, sets_of=_sets):
+    sets = [sets_of(t) for _, t in rows]
     root = list(range(len(rows)))
 
     def find(i):
@@ -52,6 +54,24 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, near_duplicates(docs).collect())) == _groups(rows)
 
 
+def test_similar_pages_equal_brute_force(spark):
+    draw = random.Random(6)
+    rows = []
+    for size in (40, 90, 200, 200):
+        text = [w for _ in range(size) for w in ("the", f"{draw.choice('abcdefgh')}x{draw.randrange(99)}", f"y{draw.randrange(99)}")]
+        rows += [" ".join(text), " ".join(text), " ".join(text[: len(text) // 2])]
+        for edits in (1, 3, 5, 8, 12, 20, 30):  # around the threshold
+            words = list(text)
+            for _ in range(edits):
+                words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+            rows.append(" ".join(words))
+    rows = [(500 - i, t) for i, t in enumerate([*rows, None, "", "no anchor", "No anchor"])]
+    expected = _groups(rows, lambda text: set(next(signatures(pa.array([text], pa.string()))).tolist()))
+    assert 8 < len({group for _, _, group in expected}) < len(rows) - 8
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, similar_pages(docs).collect())) == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
