@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, contamination, language_model, ngram_join, personal_data, quality, secrets, toxicity
+from quarry.llm import alignment, bpe, contamination, language_model, ngram_join, personal_data, quality, secrets, token_counts, toxicity, whitening
 from quarry.session import read_table
 
 
@@ -46,3 +46,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_digests(read_table(spark, tables_dir, "documents"))
+
+
+def text_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 512 tokens."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on the 32 main axes of their covariance, scaled to variance 1."""
+    return whitening.whitened(read_table(spark, tables_dir, "embeddings"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    return alignment.aligned_tokens(read_table(spark, tables_dir, "documents"))
