@@ -31,7 +31,7 @@ from quarry.llm.words import shingles, words
 from quarry.session import ship_package
 
 #: N-grams that one fragment task holds in memory, about.
-FRAGMENT_SIZE = 4_000_000
+FRAGMENT_SIZE = 1_500_000
 #: N-grams (plus 500 for each set) in one block of a comparison.
 BLOCK_SIZE = 1_000_000
 
@@ -117,17 +117,19 @@ def _shared_ngrams(docs: DataFrame, sets_of: Sets, percent: int, parts: int) ->
         _, first = np.unique(sets, return_index=True)
         once = np.zeros(len(sets), bool)
         once[first] = True
-        owner = np.repeat(np.arange(len(sets)), counts)
-        keep = once[owner]
-        owner, ngrams = owner[keep], ngrams[keep]
-        order = np.argsort(ngrams, kind="stable")
+        keep = np.repeat(once, counts)
+        owner, ngrams = np.repeat(np.arange(len(sets), dtype=np.int32), counts)[keep], ngrams[keep]
+        del keep
+        order = np.argsort(ngrams, kind="stable").astype(np.uint32)
         ordered = ngrams[order]
         edge = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, int)
-        frequency = np.diff(np.r_[edge, len(ordered)])
+        frequency = np.diff(np.r_[edge, len(ordered)]).astype(np.uint32)
+        del ordered, edge
         common = np.repeat(frequency, frequency)
-        where = order[common > 1]
+        where, common = order[common > 1], common[common > 1]
+        del order
         # frequency as a rank: 8 steps for each doubling, enough to tell rare from common
-        weight = np.minimum(255, 8 * np.log2(common[common > 1])).astype(np.uint8)
+        weight = np.minimum(255, 8 * np.log2(common)).astype(np.uint8)
         back = np.argsort(where, kind="stable")
         where, weight = where[back], weight[back]
         owner = owner[where]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import listing, spans
+from quarry.llm.spans import between, held, listing, pieces, running, spans
 from quarry.llm.tables import saved
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -29,6 +29,7 @@ _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 #: Tokens that may be identifiers: with a mail sign or a digit.
 _TOKEN = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
 _SPANS = "array<struct<kind:string,start:int,stop:int,found:string>>"
+_MENTIONS = "array<struct<kind:string,start:int,stop:int,value:string,pattern:string>>"
 
 
 def _digits(found: Column) -> Column:
@@ -58,13 +59,28 @@ def _tokens(text: Column) -> Column:
     return F.filter(tidy, lambda s: (F.length(_digits(s["found"])) >= 5) | F.contains(s["found"], F.lit("@")))
 
 
-def _before(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case; null if there are not two within 80 characters."""
-    left = F.substring(text, F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
+def _before(cut: Column, start: Column) -> Column:
+    """The two words before a place of a text in pieces, in lower case; null if there are not two within 80 characters."""
+    left = between(cut, F.greatest(start - 80, F.lit(0)), start)
     words = F.regexp_extract(left, r"(?:^|\s)(\S{1,30}\s+\S{1,30})\s+\S{0,2}$", 1)
     return F.when(words != "", F.lower(F.regexp_replace(words, r"\s+", " ")))
 
 
+def _without_overlaps(found: Column) -> Column:
+    """Spans by start, without tokens that overlap a span with a format of its own."""
+    by_start = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), s["found"].alias("found"))))
+
+    def clear(all_: Column) -> Column:
+        known = lambda value: F.transform(all_, lambda s: F.when(s["kind"] != CONTEXT, value(s)).otherwise(0))
+        reached = running(known(lambda s: s["stop"]), lambda a, b: F.greatest(a, b))
+        # starts count from 1 here, and 0 says that no such span follows
+        follows = F.reverse(running(F.reverse(known(lambda s: s["start"] + 1)), lambda a, b: F.when(b > 0, b).otherwise(a)))
+        beside = held(F.struct(reached.alias("reached"), follows.alias("follows")), lambda near: F.filter(all_, lambda s, i: (s["kind"] != CONTEXT) | ((near["reached"][i] <= s["start"]) & ((near["follows"][i] == 0) | (near["follows"][i] > s["stop"])))))
+        return beside
+
+    return held(by_start, clear)
+
+
 def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of patterns and instances; return the patterns to rely on.
 
@@ -86,14 +102,9 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def _marked(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_found`` of ``(kind, start, stop)``; texts are read from a saved table."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # one-element arrays hold what is found while it is used several times
-    located = F.transform(
-        F.array(F.struct(_formats(text).alias("known"), F.when(F.regexp_like(text, F.lit("[0-9@]")), _tokens(text)).otherwise(F.array().cast(_SPANS)).alias("tokens"))),
-        lambda f: F.transform(
-            F.concat(f["known"], F.filter(f["tokens"], lambda t: ~F.exists(f["known"], lambda k: (t["start"] < k["stop"]) & (k["start"] < t["stop"])))),
-            lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), F.lower(s["found"]).alias("value"), _before(text, s["start"]).alias("pattern")),
-        ),
-    )[0]
+    tokens = F.when(F.regexp_like(text, F.lit("[0-9@]")), _tokens(text)).otherwise(F.array().cast(_SPANS))
+    with_context = lambda cut: lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), F.lower(s["found"]).alias("value"), _before(cut, s["start"]).alias("pattern"))
+    located = held(F.concat(_formats(text), tokens), lambda all_: F.when(F.size(all_) > 0, held(pieces(text), lambda cut: F.transform(_without_overlaps(all_), with_context(cut)))).otherwise(F.array().cast(_MENTIONS)))
     found = saved(docs.withColumns({"_row": F.monotonically_increasing_id(), "_spans": located}), "personal-data")
     mentions = found.select("_row", F.explode("_spans").alias("s")).select("_row", "s.*")
     patterns = trusted_patterns(mentions.select("pattern", "value", (F.col("kind") != CONTEXT).alias("seed")))
@@ -128,15 +139,22 @@ def redacted(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced as one, named after the first.
     """
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(s["stop"], state["at"]).alias("at"), F.concat(state["parts"], F.array(F.concat(gap, mark))).alias("parts"))
+    def clean_text(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda s: s["stop"]), lambda a, b: F.greatest(a, b))
+        both = F.struct(pieces(F.col("text")).alias("cut"), F.concat(F.array(F.lit(0)), reached).alias("reached"))
+
+        def parts(own: Column) -> Column:
+            def part(s: Column, i: Column) -> Column:
+                mark = F.when(s["start"] >= own["reached"][i], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+                return F.concat(between(own["cut"], own["reached"][i], s["start"]), mark)
+
+            last = between(own["cut"], F.element_at(own["reached"], -1), F.length("text"))
+            return F.concat(F.array_join(F.transform(ordered, part), ""), last)
+
+        return held(both, parts)
 
     ordered = F.array_sort(F.transform("_found", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    clean = _marked(docs).withColumn("text", F.when(F.size("_found") > 0, F.aggregate(ordered, start, step, rest)).otherwise(F.col("text")))
+    clean = _marked(docs).withColumn("text", F.when(F.size("_found") > 0, held(ordered, clean_text)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)

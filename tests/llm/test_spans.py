@@ -72,3 +72,13 @@ def test_trigram_queries():
     assert trigram_query("ab(cd|ef)+x?") == []
     assert trigram_query("AKIA[A-Z]+") == [[frozenset({"aki", "kia"})]]
     assert trigram_query("(token|key)=") == [[frozenset({"en=", "ken", "oke", "tok"}), frozenset({"ey=", "key"})]]
+
+
+def test_texts_with_very_many_matches(spark):
+    mails = " ".join(f"m{k}@made.up 10.0.0.{k % 300}" for k in range(15_000))
+    docs = spark.createDataFrame([(1, mails), (2, "token=abcdef1 " * 30_000)], "doc_id long, text string")
+    spans = {(s.kind, s.start, s.stop) for r in find_personal_data(docs).where("doc_id = 1").collect() for s in r.found}
+    assert spans == {(kind, m.start(), m.end()) for kind in ("email", "ip") for m in re.finditer(PERSONAL[kind][0], mails) if PERSONAL[kind][1](m)}
+    assert find_secrets(docs).selectExpr("size(found) n").where("n > 0").collect() == [(30_000,)]
+    marked = re.sub(r"10\.0\.0\.(\d+)", lambda m: "<ip>" if int(m[1]) < 256 else m[0], re.sub(r"m\d+@made\.up", "<email>", mails))
+    assert redacted(docs).where("doc_id = 1").first().text == marked
