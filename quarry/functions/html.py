@@ -22,6 +22,8 @@ HIDDEN_ELEMENTS = frozenset({"script", "style", "noscript"})
 # Elements that never hold others, so they are never open.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACES = re.compile(r"\s+")
+#: An address with a scheme of its own is not relative to any page and stays as it is written.
+_ABSOLUTE = re.compile(r"\s*[A-Za-z][A-Za-z0-9+.-]*:")
 
 PAGE_SCHEMA = StructType(
     [StructField("text", StringType()), StructField("links", ArrayType(StringType()))]
@@ -73,7 +75,7 @@ def parse_page(url: str | None, html: str | None) -> tuple[str, list[str]]:
     links = []
     for href in parser.hrefs:
         try:
-            links.append(urljoin(url or "", href))
+            links.append(href if _ABSOLUTE.match(href) else urljoin(url or "", href))
         except ValueError:  # not a valid address: it stays as it is written
             links.append(href)
     return text, links

@@ -61,6 +61,15 @@ def votes_infinite(c: Column | str) -> Column:
     return F.coalesce(t.rlike(INFINITY_WORD) | too_big, F.lit(False))
 
 
+def _scaled_whole(t: Column) -> Column:
+    """Whole part (bigint) of a decimal with an exponent, by moving its point; null beyond the long range."""
+    size = F.abs(t.try_cast("double"))
+    before, after = F.regexp_extract(t, "^[+-]?0*([0-9]*)", 1), F.regexp_extract(t, "\\.([0-9]*)", 1)
+    places = F.length(before) + F.regexp_extract(t, "[eE]([+-]?[0-9]+)$", 1).try_cast("int")
+    moved = F.concat(F.regexp_extract(t, "^([+-]?)", 1), F.rpad(F.concat(before, after), places, "0"))
+    return F.when((size < 1) | ((size < 1e19) & (places <= 0)), F.lit(0).cast("bigint")).when(size < 1e19, moved.try_cast("bigint"))
+
+
 def lenient_votes(c: Column | str) -> Column:
     """Lenient vote count (bigint).
 
@@ -69,10 +78,8 @@ def lenient_votes(c: Column | str) -> Column:
     """
     t = strip_unicode(_col(c))
     whole = F.regexp_extract(t, "^([+-]?[0-9]*)", 1)
-    as_double = t.try_cast("double")
-    scaled = F.when(F.abs(as_double) < F.lit(float(1 << 63)), as_double.try_cast("bigint"))
     return (
-        F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), F.when(t.rlike("[eE]"), scaled).when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+        F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), F.when(t.rlike("[eE]"), _scaled_whole(t)).when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
         .when(F.coalesce(t.rlike(INFINITY_WORD), F.lit(False)), F.lit(None).cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
     )

@@ -1,17 +1,23 @@
 """Distributed matrices stored as cells ``(row, column, value)``.
 
-A product is an equi-join on the inner index followed by a partially aggregated sum per
-output cell; Spark broadcasts the smaller side when its measured size allows, otherwise it
-shuffles both sides on the inner index. Absent cells are zero.
+A product is made in blocks: the cells of both factors are dealt to the blocks of the result that
+need them and multiplied there as dense NumPy matrices. Absent cells are zero.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Columns that share one row of the list from which absent product cells are filled.
-COLUMNS_PER_GROUP = 10_000
+from quarry.session import ship_package
+
+#: Rows, inner indices or columns of a block of a product, about.
+BLOCK_SIZE = 1000
 
 
 class ShapeError(ValueError):
@@ -35,36 +41,101 @@ def check_inner(a: DataFrame, b: DataFrame, a_col: str = "j", b_row: str = "j")
         raise ShapeError("inner dimensions differ: a column of the left matrix has no row on the right")
 
 
-def multiply(a: DataFrame, b: DataFrame, fill_zeros: bool = True) -> DataFrame:
+def multiply(a: DataFrame, b: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """C = A·B for A as (i, j, value) and B as (j, k, value); returns (i, k, value).
 
-    With ``fill_zeros`` every (i, k) for a row i of A and a column k of B is present, 0.0 when
-    no term exists.
-    """
-    check_inner(a, b)
-    product = (
-        a.select("i", "j", F.col("value").alias("_a"))
-        .join(b.select("j", "k", F.col("value").alias("_b")), "j")
-        .groupBy("i", "k")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("value"))
-    )
-    if not fill_zeros:
-        return product
-    return product.unionByName(absent_cells(product, a.select("i").distinct(), b.select("k").distinct()))
-
+    Every (i, k) for a row i of A and a column k of B is present, 0.0 when no term exists. A null
+    value counts as 0, and cells that repeat an index add up.
 
-def absent_cells(product: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """0.0 for every row of ``rows`` (i) and column of ``columns`` (k) that ``product`` lacks.
-
-    Only rows that lack a column are expanded, against short lists of columns.
+    Rows, inner indices and columns are dealt into blocks of about ``block_size``. The cells of both
+    factors meet where their block of C is made and are multiplied there inner block by inner block,
+    so a task holds three blocks at most. If C has fewer blocks than the session has shuffle
+    partitions, several tasks make a block from different inner indices, and their shares are summed.
     """
-    n_columns = columns.count()
-    full = product.groupBy("i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == n_columns)
-    group = F.pmod(F.xxhash64("k"), F.lit(n_columns // COLUMNS_PER_GROUP + 1))
-    lists = columns.groupBy(group.alias("_g")).agg(F.collect_list("k").alias("_ks"))
-    # Every pair of these rows and columns is a cell of the result, so this join has no waste.
-    wanted = rows.join(full, "i", "left_anti").crossJoin(lists).select("i", F.explode("_ks").alias("k"))
-    return wanted.join(product, ["i", "k"], "left_anti").select("i", "k", F.lit(0.0).alias("value"))
+    check_inner(a, b)
+    ship_package(a.sparkSession)
+    sizes = [*a.agg(F.approx_count_distinct("i"), F.approx_count_distinct("j")).first(), b.agg(F.approx_count_distinct("k")).first()[0]]
+    n_i, n_j, n_k = (max(1, math.ceil(n / block_size)) for n in sizes)
+    tasks = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(n_j, math.ceil(tasks / (n_i * n_k)))
+    block = lambda column, n: F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def placed(cells: DataFrame, outer: str, right: bool) -> DataFrame:
+        own, other = (block("k", n_k), every(n_i)) if right else (block("i", n_i), every(n_k))
+        cells = cells.withColumn("_own", own).withColumn("_other", other)
+        x, y = ("_other", "_own") if right else ("_own", "_other")
+        return cells.select(
+            F.col(x).alias("x"), F.col(y).alias("y"), F.pmod(F.col("z"), F.lit(shares)).alias("share"), "z", F.lit(right).alias("right"),
+            F.col(outer).cast("bigint").alias("outer"), F.col("j").cast("bigint").alias("inner"), F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("value"),
+        )
+
+    cells = placed(a.withColumn("z", block("j", n_j)), "i", False).union(placed(b.withColumn("z", block("j", n_j)), "k", True))
+    if shares > 1:  # each share needs all rows and columns, also those without a term in it
+        edges = [placed(side.select(outer).distinct().select(outer, F.lit(None).alias("j"), F.lit(0.0).alias("value"), every(shares).alias("z")), outer, right) for side, outer, right in ((a, "i", False), (b, "k", True))]
+        cells = cells.union(edges[0]).union(edges[1])
+    keys = ["x", "y", "share"]
+    product = cells.repartition(*keys).sortWithinPartitions(*keys, "z", "right").mapInArrow(_block_products, "i bigint, k bigint, value double")
+    if shares > 1:
+        product = product.groupBy("i", "k").agg(F.sum("value").alias("value"))
+    return product.select(F.col("i").cast(a.schema["i"].dataType), F.col("k").cast(b.schema["k"].dataType), "value")
+
+
+class _Block:
+    """A dense block of C that grows with the rows and columns it meets."""
+
+    def __init__(self) -> None:
+        self.rows, self.columns, self.values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0))
+
+    def add(self, left: list[np.ndarray], right: list[np.ndarray]) -> None:
+        """Add the product of the cells ``(outer, inner, value)`` of both factors."""
+        rows, row = np.unique(left[0], return_inverse=True)
+        columns, column = np.unique(right[0], return_inverse=True)
+        inner = np.unique(np.concatenate([left[1], right[1]]))
+        factors = np.zeros((len(rows), len(inner))), np.zeros((len(inner), len(columns)))
+        np.add.at(factors[0], (row, np.searchsorted(inner, left[1])), left[2])
+        np.add.at(factors[1], (np.searchsorted(inner, right[1]), column), right[2])
+        all_rows, all_columns = np.union1d(self.rows, rows), np.union1d(self.columns, columns)
+        if (len(all_rows), len(all_columns)) != self.values.shape:
+            grown = np.zeros((len(all_rows), len(all_columns)))
+            grown[np.ix_(np.searchsorted(all_rows, self.rows), np.searchsorted(all_columns, self.columns))] = self.values
+            self.rows, self.columns, self.values = all_rows, all_columns, grown
+        self.values[np.ix_(np.searchsorted(all_rows, rows), np.searchsorted(all_columns, columns))] += factors[0] @ factors[1]
+
+    def cells(self) -> pa.RecordBatch:
+        values = [np.repeat(self.rows, len(self.columns)), np.tile(self.columns, len(self.rows)), self.values.reshape(-1)]
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["i", "k", "value"])
+
+
+def _block_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of C from cells that come sorted by block of C, inner block and factor."""
+    block, at, held = _Block(), None, ([], [])
+
+    def multiply_held() -> None:
+        if at is not None:
+            block.add(*[[np.concatenate(v) for v in zip(*side)] if side else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)] for side in held])
+            held[0].clear()
+            held[1].clear()
+
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy() for name in ("x", "y", "share", "z")] + [batch["right"].to_numpy(zero_copy_only=False)], axis=1).astype(np.int64)
+        inner = batch["inner"].fill_null(-1).to_numpy()
+        values = batch["outer"].to_numpy(), inner, batch["value"].to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1 if len(keys) else []
+        for lo, hi in zip([0, *cuts], [*cuts, len(keys)]):
+            if lo == hi:
+                continue
+            key = tuple(keys[lo].tolist())
+            if at is not None and key[:4] != at[:4]:
+                multiply_held()
+                if key[:3] != at[:3]:
+                    yield block.cells()
+                    block = _Block()
+            at = key
+            held[key[4]].append([v[lo:hi] for v in values])
+    if at is not None:
+        multiply_held()
+        yield block.cells()
 
 
 def rows_to_cells(rows: DataFrame, id_col: str, array_col: str) -> DataFrame:

@@ -102,10 +102,12 @@ def build_and_save_index(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return index_tables.read_index(spark, out_dir)
 
 
-def index_tables_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the index tables to a fresh folder, reload them and list the documents."""
+def index_tables_listing(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
+    """Save the index tables to a fresh folder, reload them and list the documents, words or links."""
     reloaded = build_and_save_index(spark, tables_dir, scratch_path(spark, "index"))
-    return index_tables.list_documents(reloaded, include_id=True)
+    if table == "documents":
+        return index_tables.list_documents(reloaded, include_id=True)
+    return {"words": index_tables.list_words, "links": index_tables.list_links}[table](reloaded)
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,20 +116,24 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.inverted_index(ix.postings_by_word(index))
 
 
-def _search(spark: SparkSession, tables_dir: str, repeats: str) -> DataFrame:
-    counts = durable(ix.term_counts(_parsed(spark, tables_dir)))
-    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
-    return se.search(queries, counts, load_registry(spark, tables_dir), repeats)
-
-
 def search_taat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top documents per logged query; a repeated query term counts each time."""
-    return _search(spark, tables_dir, "count")
+    counts = durable(ix.term_counts(_parsed(spark, tables_dir)))
+    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
+    return se.search(queries, counts, load_registry(spark, tables_dir), "count")
 
 
 def search_daat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top documents per logged query; each distinct query term counts once."""
-    return _search(spark, tables_dir, "once")
+    """Top documents per logged query; each distinct query term counts once.
+
+    Answered from posting blocks written to a fresh folder, of which only promising ones are read.
+    """
+    registry = load_registry(spark, tables_dir)
+    out_dir = scratch_path(spark, "posting-blocks")
+    blocks = se.posting_blocks(ix.term_counts(ix.latest_pages(*_inputs(spark, tables_dir))), registry.count())
+    blocks.write.parquet(out_dir)
+    queries = read_table(spark, tables_dir, "search_queries").select("query_id", "query_text", "result_size")
+    return se.search_blocks(queries, spark.read.parquet(out_dir), registry, "once")
 
 
 def search_saved_index(spark: SparkSession, index_dir: str, queries: DataFrame, repeats: str = "count") -> DataFrame:
@@ -189,11 +195,18 @@ def _all_parsed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.parse_pages(ix.with_html(ok, fetches))
 
 
-def append_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Links of every successful fetch appended: (from_doc_id, to_url, copies)."""
-    parsed = _all_parsed_fetches(spark, tables_dir)
-    appended = parsed.select(F.col("doc_id").alias("from_doc_id"), F.explode("links").alias("to_url"))
-    return appended.groupBy("from_doc_id", "to_url").agg(F.count(F.lit(1)).alias("copies"))
+def append_links(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """Links of all earlier fetches, then those of each document's latest: (from_doc_id, to_url, copies).
+
+    ``append`` keeps both; ``replace`` first removes the links of the documents that were fetched again.
+    """
+    parsed = durable(_all_parsed_fetches(spark, tables_dir))
+    latest = parsed.groupBy("doc_id").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    newest = parsed.join(latest, ["doc_id", "fetch_id"], "left_semi")
+    earlier = parsed.join(latest, ["doc_id", "fetch_id"], "left_anti")
+    sources = newest.select(F.col("doc_id").alias("from_doc_id"))
+    links = ix.append_links(ix.outgoing_links(earlier), ix.outgoing_links(newest), mode, sources)
+    return links.groupBy("from_doc_id", "to_url").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def refresh_index_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
 from quarry.operators import graph as g
+from quarry.operators import history
 from quarry.operators import index as ix
 from quarry.plans import crawl
 from quarry.session import durable, read_table, scratch_path
@@ -173,3 +174,14 @@ def refresh_saved_index(spark: SparkSession, tables_dir: str, cutoff: datetime.d
     index_tables.write_index(ix.index_pages(registry, pages), first_dir)
     later = fetches.where(F.col("fetched_at") >= F.lit(cutoff))
     return list_contents(refresh_index_tables(first_dir, registry, later, scratch_path(spark, "index")))
+
+
+def search_click_depth(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How stable the best results of every query text were over its searches, each in the index of its time."""
+    registry = read_table(spark, tables_dir, "site_registry").select("doc_id", "url", "registered_at")
+    fetches = read_table(spark, tables_dir, "page_recrawls").select(*crawl.FETCH_COLUMNS)
+    periods = durable(history.page_periods(registry, fetches))
+    counts = ix.term_counts(ix.parse_pages(ix.with_html(periods, fetches)), ("doc_id", "since", "until"))
+    log = read_table(spark, tables_dir, "search_queries")
+    searches = log.select("query_id", F.col("issued_at").alias("at"), tokens("query_text").alias("terms")).where(F.size("terms") > 0)
+    return history.result_stability(searches, history.search_over_time(searches, durable(counts), registry, k))

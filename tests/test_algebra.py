@@ -35,6 +35,31 @@ def test_zero_fill(spark):
     assert got == [(0, 0, 3.0), (0, 1, 0.0), (1, 0, 0.0), (1, 1, 8.0)]
 
 
+@pytest.mark.parametrize("shape", [(40, 3, 5), (5, 60, 4), (1, 90, 1), (23, 17, 31)])
+def test_blocks_of_sparse_matrices(spark, shape):
+    """Tall, wide and square products in small blocks; some rows and columns have no term in common."""
+    draw = np.random.default_rng(sum(shape))
+    rows, inner, columns = (2**33 + 7 * np.arange(n) for n in shape)
+    left = [(int(i), int(j), float(draw.integers(-9, 9))) for i in rows for j in inner if draw.random() < 0.3]
+    right = [(int(j), int(k), float(draw.integers(-9, 9))) for j in inner for k in columns if j == inner[0] or draw.random() < 0.3]
+    right += [(int(j), int(columns[0]), 0.0) for j in inner]
+    a = spark.createDataFrame([*left, left[0], (left[0][0], left[0][1], None)], "i bigint, j bigint, value double")
+    b = spark.createDataFrame(right, "j bigint, k bigint, value double")
+    want = {(i, k): 0.0 for i, _, _ in left for _, k, _ in right}
+    for i, j, x in [*left, left[0]]:
+        for inner_index, k, y in right:
+            if j == inner_index:
+                want[i, k] += x * y
+    got = mx.multiply(a, b, block_size=8).collect()
+    assert len(got) == len(want) and {(r.i, r.k): r.value for r in got} == want
+
+
+def test_product_joins_no_cells(spark):
+    a, b = _cells(spark, np.ones((3, 2))), _cells(spark, np.ones((2, 3)), "j", "k")
+    assert "Join" not in mx.multiply(a, b)._jdf.queryExecution().executedPlan().toString()
+    assert mx.multiply(a.limit(0), b).count() == 0
+
+
 def test_transpose_of_product(spark):
     rng = np.random.default_rng(3)
     am = rng.uniform(0, 10, (5, 4))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
 from quarry.operators import index as ix
+from quarry.operators import search as se
 from quarry.plans import crawl as plans
+from quarry.session import durable
 from tests.helpers import table_dir
 
 T0 = pd.Timestamp("2024-01-01", tz="UTC")
@@ -336,3 +338,59 @@ def test_common_words_and_large_results(spark):
     documents = spark.range(6000).selectExpr("id AS doc_id", "'' AS url")
     sizes = {r.query_id: r["count"] for r in se.search(queries, postings, documents).groupBy("query_id").count().collect()}
     assert sizes == {1: 2000, 2: 3}
+
+
+def test_components_of_a_long_chain_and_other_shapes(spark, monkeypatch):
+    """A chain of 100,000 documents is contracted in about as many rounds as its length has binary digits."""
+    rounds = []
+    monkeypatch.setattr(g, "durable", lambda df: rounds.append(df) or durable(df))
+    n = 100_000
+    chain = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    hub = spark.range(500).select((F.col("id") + 200_001).alias("src"), F.lit(200_000).alias("dst"))
+    other = spark.createDataFrame([(300_000, 300_000), (300_002, 300_001), (300_001, 300_002)], "src bigint, dst bigint")
+    edges = chain.union(hub).union(other)
+    vertices = edges.selectExpr("explode(array(src, dst)) doc_id").distinct()
+    sizes = {r.component: r["count"] for r in g.connected_components(vertices, edges).groupBy("component").count().collect()}
+    assert sizes == {0: n + 1, 200_000: 501, 300_000: 1, 300_001: 2}
+    assert len(rounds) <= 1 + 3 * 20
+
+
+def test_blocks_without_an_answer_are_skipped(spark):
+    """The best documents stand in few blocks; other blocks are not read, and the answers are those of all postings."""
+    counts = spark.range(6000).selectExpr("id * 7919 AS doc_id", "explode(array('common', if(id % 10 = 0, 'rare', 'other'))) AS word", "if(id % 97 = 0, 40 + id % 5, 1 + id % 3) AS tf")
+    queries = spark.createDataFrame([(1, "common rare", None), (2, "rare", 3), (3, "other common unknown", 25), (4, "common", 5)], "query_id long, query_text string, result_size int")
+    documents = spark.range(6500).selectExpr("id * 7919 AS doc_id", "string(id) AS url")
+    blocks = durable(se.posting_blocks(counts, 6000, per_block=20))
+    answers = lambda df: sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 9)) for r in df.collect())
+    direct = answers(se.search(queries, counts, documents, "once"))
+    assert len(direct) == 10 + 3 + 25 + 5 and answers(se.search_blocks(queries, blocks, documents)) == direct
+    terms = se.bag_terms(se.query_terms(queries, "once"))
+    weighted = se.weighted_terms(terms, blocks.groupBy("word").agg(F.sum("n").alias("n")), 6500)
+    wanted = se.promising_blocks(weighted, blocks)
+    every = blocks.join(weighted, "word").select("bag", "block").distinct()
+    assert wanted.count() < every.count() / 3
+    assert sum(r["count"] for r in blocks.groupBy("word").count().collect() if r.word == "common") > 250
+
+
+def test_scores_of_nearly_universal_words_are_not_rounded_away(spark):
+    terms = spark.createDataFrame([(b"x", 3, "everywhere", 1)], "bag binary, k_max int, word string, qtf long")
+    postings = spark.createDataFrame([(k, "everywhere", k) for k in range(1, 6)], "doc_id long, word string, tf long")
+    blocks = se.posting_blocks(postings, 5).withColumn("n", F.lit(10**12 - 1))
+    best = se.best_of_bags_in_blocks(terms, blocks, 10**12).orderBy("rank").collect()
+    assert [r.doc_id for r in best] == [5, 4, 3] and best[0].score > 0
+
+
+def test_inverted_lists_listings_and_removed_words(spark, search_tables):
+    lists = {r.word: [tuple(p) for p in r.postings] for r in plans.inverted_index(spark, search_tables).collect()}
+    assert lists == {"spark": [(1, 2), (2, 1)], "graph": [(1, 1), (3, 3)], "index": [(2, 1), (3, 1)]}
+    words = plans.index_tables_listing(spark, search_tables, "words")
+    assert {r.word for r in words.collect()} == set(lists) and words.columns == ["word", "word_id"]
+    pages = _fetches([(1, "https://s.example/1", 5, 200, "<a href='https://s.example/2'>graph</a> <a href='https://s.example/2'>index</a>"), (2, "https://s.example/2", 5, 200, "<a href='/1'>graph</a>"), (3, "https://s.example/2", 7, 200, "graph <a href='/3'></a>")])
+    folder = table_dir(site_registry=_registry(3), page_fetches=pages)
+    links = sorted(tuple(r) for r in plans.index_tables_listing(spark, folder, "links").collect())
+    assert links == [(1, "https://s.example/2"), (1, "https://s.example/2"), (2, "https://s.example/3")]
+    remaining = plans.unregister_words(spark, folder).collect()
+    assert [(r.word, r.df) for r in remaining] == [("graph", 2)]
+    appended = sorted(tuple(r) for r in plans.append_links(spark, folder).collect())
+    assert appended == [(1, "https://s.example/2", 2), (2, "https://s.example/1", 1), (2, "https://s.example/3", 1)]
+    assert sorted(tuple(r) for r in plans.append_links(spark, folder, "replace").collect()) == [appended[0], appended[2]]

@@ -121,3 +121,9 @@ def test_hidden_elements_end_at_their_own_tag_or_with_their_parent():
     assert parse_page("", "<noscript>p</style>hidden</noscript>y")[0] == "y"
     assert parse_page("", "<div><noscript>x</div>y")[0] == "y"
     assert parse_page("", "<p>a<br>b<noscript><b>c</b></noscript></i>d")[0] == "abd"
+
+
+def test_addresses_with_a_scheme_stay_as_written():
+    written = ["https://o.example/z?", "https://o.example/z#", "HTTPS://O.example", "mailto:a@o.example", "javascript:void(0)", "https://o.example/a/../b"]
+    page = "".join(f'<a href="{href}">x</a>' for href in written)
+    assert parse_page("https://h.example/a", page)[1] == written
