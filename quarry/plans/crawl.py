@@ -112,8 +112,8 @@ def index_tables_listing(spark: SparkSession, tables_dir: str, table: str = "doc
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word, its posting list of (doc_id, tf) sorted by doc_id."""
-    index = _index(spark, tables_dir)
-    return ix.inverted_index(ix.postings_by_word(index))
+    counts = durable(ix.term_counts(_parsed(spark, tables_dir)))
+    return ix.inverted_index(counts.join(ix.vocabulary(counts.select("word")), "word"))
 
 
 def search_taat(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -352,7 +352,7 @@ def test_components_of_a_long_chain_and_other_shapes(spark, monkeypatch):
     vertices = edges.selectExpr("explode(array(src, dst)) doc_id").distinct()
     sizes = {r.component: r["count"] for r in g.connected_components(vertices, edges).groupBy("component").count().collect()}
     assert sizes == {0: n + 1, 200_000: 501, 300_000: 1, 300_001: 2}
-    assert len(rounds) <= 1 + 3 * 20
+    assert len(rounds) <= 1 + 2 * 20
 
 
 def test_blocks_without_an_answer_are_skipped(spark):
