@@ -76,7 +76,8 @@ def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = ma
 
     Rows stream through a task in that order. The template gets all turns up to the one at hand, so
     its work grows with the square of a conversation's length. ``turns_alone`` declares that it formats
-    each turn by itself, as :func:`marked_turns` does; it then gets one turn at a time.
+    each turn by itself, as :func:`marked_turns` does; prefixes then begin at the turn before the one at
+    hand, and a template that changes that turn's output after all is still reported.
     """
     turns_alone = turns_alone or template is marked_turns
     ship_package(turns.sparkSession)
@@ -94,7 +95,7 @@ def format_turns(turns: DataFrame, template: Callable[[list[Message]], str] = ma
                 rows.append((conv, position, role, text, added, start, start + lo, start + hi, role == learn_from, rewrites))
                 position, start = position + 1, start + len(added)
                 if turns_alone:
-                    rendered = ""
+                    before, rendered = [turn], template([turn])
                 else:
                     before.append(turn)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in TURNS.split(", ")])

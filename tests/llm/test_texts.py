@@ -1,5 +1,6 @@
 """Encoding against a public tokenizer library, fingerprints, and chat formatting by round trips."""
 
+import hashlib
 import os
 import random
 
@@ -44,7 +45,8 @@ def test_chat_spans_with_a_template_that_is_only_called(spark):
 def test_templates_that_rewrite_history_are_reported(spark):
     turns = spark.createDataFrame([(1, k, "user", f"t{k}") for k in range(3)], "conv_id long, turn int, role string, text string")
     counted = lambda messages: f"{len(messages)}:" + "|".join(m["text"] for m in messages)
-    assert [r.rewrites_history for r in chat.format_turns(turns, counted).orderBy("position").collect()] == [False, True, True]
+    for alone in (False, True):  # successive outputs are compared also where turns are said to be independent
+        assert [r.rewrites_history for r in chat.format_turns(turns, counted, turns_alone=alone).orderBy("position").collect()] == [False, True, True]
 
 
 def test_templates_get_the_whole_conversation(spark):
@@ -59,3 +61,20 @@ def test_templates_get_the_whole_conversation(spark):
     whole = "".join(r.formatted for r in found)
     assert whole == "".join(f"[{k} {role} of system] {text}\n" for _, k, role, text in rows)
     assert all(whole[r.text_start : r.text_end] == r.text for r in found[1:]) and not any(r.rewrites_history for r in found)
+
+
+def test_conversation_digests_equal_a_restatement(spark):
+    """Made-up turns with control strings, nulls, repeated rows and an empty table."""
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    draw = random.Random(3)
+    words = ["<|turn|>", "<|end|>", "\\", "<\\|", "é", "😀", "a b", "\n", ""]
+    rows = [(c, k, draw.choice(["user", "assistant", "system"]), "".join(draw.choices(words, k=5))) for c in range(20) for k in range(c)]
+    rows += [(50, 0, "assistant", None), (51, 0, "user", "x"), (51, 0, "user", "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    want = set()
+    for conv in {r[0] for r in rows}:
+        own = [(role, text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        want.add((conv, len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)), len(learned), sha(learned)))
+    assert {tuple(r)[:5] for r in chat.conversation_digests(turns).collect()} == want
+    assert chat.conversation_digests(turns.limit(0)).count() == 0
