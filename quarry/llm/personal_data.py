@@ -164,11 +164,11 @@ def personal_data_digests(docs: DataFrame) -> DataFrame:
     """Counts and digests of the personal data in every text.
 
     Returns ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (digest of the
-    listed spans of these kinds) and ``spans`` (the list of all spans), one row per row of ``docs``.
+    listed spans of these kinds), ``spans`` (the list of all spans) and ``n_spans``, one row per row of ``docs``.
     """
     of = lambda *names: F.filter("found", lambda s: s["kind"].isin(*names))
     return find_personal_data(docs).select(
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(listing(of(*KINDS), KINDS, True).cast("binary"), 256).alias("base_sha256"),
-        listing(F.col("found"), [*KINDS, CONTEXT], True).alias("spans"),
+        listing(F.col("found"), [*KINDS, CONTEXT], True).alias("spans"), F.size("found").cast("long").alias("n_spans"),
     )

@@ -1,9 +1,10 @@
 """Secrets and personal data against Python's own matching. All credentials are made up for the test."""
 
+import hashlib
 import re
 
-from quarry.llm.personal_data import find_personal_data, redacted
-from quarry.llm.secrets import find_secrets
+from quarry.llm.personal_data import find_personal_data, personal_data_digests, redacted
+from quarry.llm.secrets import find_secrets, secret_digests
 from quarry.llm.trigrams import trigram_query
 
 TEXTS = [
@@ -82,3 +83,22 @@ def test_texts_with_very_many_matches(spark):
     assert find_secrets(docs).selectExpr("size(found) n").where("n > 0").collect() == [(30_000,)]
     marked = re.sub(r"10\.0\.0\.(\d+)", lambda m: "<ip>" if int(m[1]) < 256 else m[0], re.sub(r"m\d+@made\.up", "<email>", mails))
     assert redacted(docs).where("doc_id = 1").first().text == marked
+
+
+def _digest(spans):
+    return hashlib.sha256(",".join(f"{kind}:{start}:{stop}" for kind, start, stop in spans).encode()).hexdigest()
+
+
+def test_digests_equal_a_restatement(spark):
+    docs = _docs(spark).union(_docs(spark).limit(3))  # with repeated rows
+    secrets, personal = (sorted(_expected(rules)) for rules in (SECRETS, PERSONAL))
+    for r in secret_digests(docs).collect():
+        own = sorted((s[1:] for s in secrets if s[0] == r.doc_id), key=lambda s: (s[1], list(SECRETS).index(s[0])))
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == kind for s in own) for kind in SECRETS)
+        assert r.base_sha256 == _digest(own)
+    rows = personal_data_digests(docs).collect()
+    assert len(rows) == len(TEXTS) + 3
+    for r in rows:
+        own = sorted((s[1:] for s in personal if s[0] == r.doc_id), key=lambda s: (list(PERSONAL).index(s[0]), s[1]))
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == kind for s in own) for kind in PERSONAL)
+        assert r.base_sha256 == _digest(own) and r.n_spans == len([x for x in r.spans.split(",") if x]) >= len(own)
