@@ -135,3 +135,12 @@ def test_random_matrix_is_seeded_and_bounded(spark):
     assert m1 == m2 and len(m1) == 1000 and m1 != other
     values = np.array(list(m1.values()))
     assert values.min() >= -2.0 and values.max() < 2.0 and abs(values.mean()) < 0.15
+
+
+def test_predictions_beside_their_labels(spark):
+    """Labels on the plane 2 + 3a - b are fitted exactly; a row without a label is scored too."""
+    points = [(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [2.0, 5.0]), (5, [4.0, 1.0])]
+    rows = spark.createDataFrame([(k, x, None if k == 5 else 2 + 3 * x[0] - x[1]) for k, x in points], "row_id long, features array<double>, label double")
+    scored = rg.predict(rows, rg.fit_ols(rows, True)).toPandas().sort_values("row_id")
+    assert np.allclose(scored["prediction"], [2 + 3 * x[0] - x[1] for _, x in points])
+    assert np.allclose(scored["residual"][:4], 0) and np.isnan(scored["residual"].iloc[4])
