@@ -11,6 +11,7 @@ from quarry.functions.text import tokens
 from quarry.operators import graph as g
 from quarry.operators import history
 from quarry.operators import index as ix
+from quarry.operators import related
 from quarry.plans import crawl
 from quarry.session import durable, read_table, scratch_path
 from quarry.sources import index_tables
@@ -84,6 +85,11 @@ def link_graph_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degree_distribution(g.vertices_of(crawl.load_registry(spark, tables_dir), edges), edges)
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every registered document, the ten that are most often linked from the same pages."""
+    return related.related_documents(crawl.link_graph(spark, tables_dir))
+
+
 def load_recrawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_recrawls").select(*crawl.FETCH_COLUMNS)
 
