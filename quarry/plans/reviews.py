@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import reviews as ops
-from quarry.session import durable, read_table
+from quarry.session import read_table
 from quarry.sources.csv_files import read_csv_folder
 
 REVIEW_COLUMNS = ["row_idx", "app_id", "app_name", "review_id", "votes_helpful"]
@@ -37,7 +37,7 @@ def helpful_reviews_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def statistics_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of all three policies over a folder of CSV export files, tagged by ``policy``."""
-    rows = durable(read_csv_folder(spark, folder, *ops.FIELDS))
+    rows = read_csv_folder(spark, folder, *ops.FIELDS)
     first, any_copy, raw = (
         stats.select(F.lit(policy).alias("policy"), *ops.STATS_COLUMNS)
         for policy, stats in (
