@@ -67,19 +67,16 @@ def persist_partitioned(df: DataFrame) -> DataFrame:
         conf.set(name, before)
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or pattern names any file or folder; a store that cannot be read is an error."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or pattern names; a store that cannot be read is an error."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
-    return found is not None and len(found) > 0
-
+    return [status.getPath().toString() for status in found or []]
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The batches that a stream has written below ``folder``; None before the first is complete.
 
-    State that exists but cannot be read is an error, never a fresh start.
-    """
-    return spark.read.parquet(folder) if path_exists(spark, f"{folder}/batch=*/_SUCCESS") else None
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or pattern names any file or folder; a store that cannot be read is an error."""
+    return bool(matching_paths(spark, pattern))
 
 
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:

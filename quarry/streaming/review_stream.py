@@ -10,7 +10,7 @@ costs work in proportion to its own rows, not to everything seen before:
   name of its latest row.
 
 ``foreachBatch`` folds each batch's deltas into the per-game table (one row per game) and
-publishes it as ``games/batch=<id>``. State, offsets and the batch id advance together in the
+publishes it as a folder of its own below ``games``. State, offsets and the batch id advance together in the
 stream checkpoint, and a replayed batch rewrites its own folder from the previous version, so
 stops and restarts neither lose nor double count rows.
 """
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from quarry.functions.reviews import is_helpful, lenient_votes, pct_even
 from quarry.operators import reviews as ops
 from quarry.plans.reviews import REVIEW_COLUMNS
-from quarry.session import read_batches, read_table, scratch_path, stream_location
+from quarry.session import read_table, scratch_path, stream_location
+from quarry.streaming.batches import covering_spans, read_spans, span_path
 
 KEYS = ["app_id", "review_id"]
 GAME_SCHEMA = "app_id string, app_name string, last_row_idx bigint, total_reviews bigint, helpful_reviews_count bigint"
@@ -49,15 +50,12 @@ class GameTable:
         self.spark = spark
         self.games_dir = f"{state_dir.rstrip('/')}/games"
 
-    def before(self, batch_id: int) -> DataFrame:
-        games = read_batches(self.spark, self.games_dir)
-        if games is None:
+    def before(self, batch_id: int | None = None) -> DataFrame:
+        """The table as the last batch under ``batch_id`` left it; no other version is opened."""
+        versions = covering_spans(self.spark, self.games_dir, batch_id)
+        if not versions:
             return self.spark.createDataFrame([], GAME_SCHEMA)
-        older = games.where(F.col("batch") < batch_id)
-        last = older.agg(F.max("batch")).first()[0]
-        if last is None:
-            return self.spark.createDataFrame([], GAME_SCHEMA)
-        return older.where(F.col("batch") == last).drop("batch")
+        return read_spans(self.spark, self.games_dir, versions[-1:])
 
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
         per_game = deltas.groupBy("app_id").agg(
@@ -77,11 +75,11 @@ class GameTable:
                 "helpful_reviews_count"
             ),
         )
-        games.write.mode("overwrite").parquet(f"{self.games_dir}/batch={batch_id}")
+        games.write.mode("overwrite").parquet(span_path(self.games_dir, batch_id))
 
     def latest(self) -> DataFrame:
         """The statistics published after the last committed batch."""
-        return self.before(1 << 62).select(
+        return self.before().select(
             "app_id",
             "app_name",
             F.col("total_reviews").cast("bigint").alias("total_reviews"),

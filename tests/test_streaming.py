@@ -11,6 +11,7 @@ import pandas as pd
 from quarry.operators import index as ix
 from quarry.plans import crawl, reviews
 from quarry.streaming import index_stream, review_stream
+from quarry.streaming.batches import covering_spans
 
 
 def _write_chunks(frame: pd.DataFrame, order: str, folder: str, parts: range, n_parts: int) -> None:
@@ -44,8 +45,11 @@ def test_index_stream_matches_rebuild(spark, sf_small, scratch_dir):
     registry = crawl.load_registry(spark, sf_small)
     schema = spark.read.parquet(os.path.join(sf_small, "page_fetches.parquet")).schema
     _write_chunks(frame, "fetch_id", folder, range(0, 2), 5)
-    index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema, max_files=1), registry, state)
+    index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema, max_files=1), registry, state, merged=2)
     _write_chunks(frame, "fetch_id", folder, range(2, 5), 5)
-    got = index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema, max_files=1), registry, state)
+    got = index_stream.run_index_stream(index_stream.fetch_source(spark, folder, schema, max_files=1), registry, state, merged=2)
+    # Five batches, merged by twos, are two folders.
+    assert covering_spans(spark, f"{state}/docs") == [(0, 4), (4, 1)]
+    assert covering_spans(spark, f"{state}/docs", below=3) == [(0, 2), (2, 1)]
     expected = ix.term_counts(ix.latest_pages(registry, crawl.load_fetches(spark, sf_small)))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
