@@ -137,6 +137,42 @@ def cross_validate(rows: DataFrame, folds: int = 10, features: str = "features",
     return rows.sparkSession.createDataFrame(scores, "fold int, test_rows bigint, train_rmse double, test_rmse double")
 
 
+def fit_within_groups(rows: DataFrame, group: str, traits: list[str], label: str) -> DataFrame:
+    """(trait, weight, standard_error) of least squares with an intercept of its own for every group.
+
+    Such a fit only sees how rows differ from the mean of their group. So one aggregation by group,
+    combined before the shuffle, gives the centred sums of products; their totals over all groups are the
+    normal equations. Rows with nulls must be left out before. The error is null without degrees of
+    freedom. Raises when the rows don't determine the weights.
+    """
+    names = [*traits, label]
+    cells = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
+    n = F.count(F.lit(1))
+    products = [(n * F.covar_pop(names[a], names[b])).alias(f"c{a}_{b}") for a, b in cells]
+    totals = (
+        rows.select(group, *[F.col(name).cast("double").alias(name) for name in names])
+        .groupBy(group)
+        .agg(n.alias("n"), *products)
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"), *[F.sum(f"c{a}_{b}").alias(f"c{a}_{b}") for a, b in cells])
+        .first()
+    )
+    m = np.zeros((len(names), len(names)))
+    for a, b in cells:
+        m[a, b] = m[b, a] = totals[f"c{a}_{b}"] or 0.0
+    p = len(traits)
+    scale = np.sqrt(np.diag(m)[:p])
+    # Traits on one scale, so that the test for dependence doesn't follow their units.
+    if not scale.all() or np.linalg.matrix_rank(m[:p, :p] / np.outer(scale, scale), tol=1e-10, hermitian=True) < p:
+        raise SingularSystemError("within groups, the traits are constant or linearly dependent")
+    inverse = np.linalg.inv(m[:p, :p] / np.outer(scale, scale)) / np.outer(scale, scale)
+    weights = inverse @ m[:p, p]
+    freedom = totals["rows"] - totals["groups"] - p
+    rest = max(m[p, p] - weights @ m[:p, p], 0.0)
+    errors = np.sqrt(rest / freedom * np.diag(inverse)).tolist() if freedom > 0 else [None] * p
+    fitted = list(zip(traits, weights.tolist(), errors))
+    return rows.sparkSession.createDataFrame(fitted, "trait string, weight double, standard_error double")
+
+
 def planted_weights(width: int, seed: int = 42, low: float = -2.0, high: float = 2.0) -> np.ndarray:
     """``width`` weights drawn uniformly from [low, high] with a seeded generator."""
     return np.random.default_rng(seed).uniform(low, high, width)

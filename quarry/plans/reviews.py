@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.reviews import clean_field, empty_as_null, lenient_votes
 from quarry.operators import reviews as ops
+from quarry.operators.keywords import distinctive_words
+from quarry.operators.regression import fit_within_groups
 from quarry.session import read_table
 from quarry.sources.csv_files import read_csv_folder
 
@@ -54,6 +57,42 @@ def helpful_reviews_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_history(read_table(spark, tables_dir, "game_reviews"))
 
 
+def game_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set the reviews of each game apart; of a review exported again, its last row counts."""
+    table = read_table(spark, tables_dir, "game_reviews")
+    cleaned = table.select("row_idx", "review", *[clean_field(c).alias(c) for c in ("app_id", "review_id")])
+    texts = (
+        cleaned.where((F.col("app_id") != "") & (F.col("review_id") != ""))
+        .groupBy("app_id", "review_id")
+        .agg(F.max_by("review", "row_idx").alias("text"))
+    )
+    return distinctive_words(texts, "app_id")
+
+
+def helpful_votes_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which traits of a review go with more helpful votes than other reviews of the same game get.
+
+    The first row of every review id counts. Votes, counts, minutes and lengths are taken as ln(1 + x).
+    Rows without a game, or with a null or negative value, are left out.
+    """
+    flags = ["recommended", "purchased", "received_for_free", "written_during_early_access"]
+    amounts = ["author_playtime_at_review", "author_num_reviews", "review_length", "votes"]
+    table = read_table(spark, tables_dir, "game_reviews")
+    values = table.where(empty_as_null("review_id").isNotNull()).select(
+        "row_idx",
+        "review_id",
+        clean_field("app_id").alias("app_id"),
+        *[F.col(name).cast("int").alias(name) for name in flags],
+        *amounts[:2],
+        F.length("review").alias("review_length"),
+        lenient_votes("votes_helpful").alias("votes"),
+    )
+    kept = F.min_by(F.struct("app_id", *flags, *amounts), "row_idx").alias("first")
+    first = values.groupBy("review_id").agg(kept).select("first.*").where(F.col("app_id") != "").dropna()
+    logs = first.where(F.least(*amounts) >= 0).select("app_id", *flags, *[F.log1p(name).alias(name) for name in amounts])
+    return fit_within_groups(logs, "app_id", [*flags, *amounts[:3]], "votes")
+
+
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game: why counts over every row differ from counts over distinct valid reviews."""
     return ops.reconcile_policies(load_reviews(spark, tables_dir))
