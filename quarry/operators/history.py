@@ -7,7 +7,10 @@ periods that hold then, and counts documents and word frequencies at that moment
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import index as ix
@@ -29,6 +32,30 @@ def page_periods(registry: DataFrame, fetches: DataFrame) -> DataFrame:
     return periods.where(F.col("until").isNull() | (F.col("since") < F.col("until")))
 
 
+def link_graphs_over_time(registry: DataFrame, fetches: DataFrame, ends: Mapping[int, datetime.datetime]) -> tuple[DataFrame, DataFrame]:
+    """(edges, vertices) of the link graph as it was right before each of a few moments, numbered by ``graph``.
+
+    edges: (graph, src, dst, links); vertices: (graph, doc_id, out_degree). Every page is parsed once,
+    however many graphs it is part of.
+    """
+    moments = F.array(*[F.struct(F.lit(n).alias("graph"), F.lit(end).alias("end")) for n, end in ends.items()])
+
+    def graphs(since: Column, until: Column) -> Column:
+        return F.explode(F.filter(moments, lambda m: (since < m["end"]) & (until.isNull() | (m["end"] <= until))))
+
+    pages = ix.parse_pages(ix.with_html(page_periods(registry, fetches), fetches))
+    targets = registry.select(F.col("url").alias("to_url"), F.col("doc_id").alias("dst"), "registered_at")
+    links = pages.select(F.col("doc_id").alias("src"), "since", "until", F.explode("links").alias("to_url")).join(targets, "to_url")
+    edges = durable(
+        links.select("src", "dst", graphs(F.greatest("since", "registered_at"), F.col("until")).alias("m"))
+        .groupBy("m.graph", "src", "dst")
+        .agg(F.count(F.lit(1)).alias("links"))
+    )
+    out = edges.groupBy("graph", F.col("src").alias("doc_id")).agg(F.sum("links").alias("out_degree"))
+    documents = registry.select("doc_id", graphs(F.col("registered_at"), F.lit(None).cast("timestamp")).alias("m")).select("m.graph", "doc_id")
+    return edges, documents.join(out, ["graph", "doc_id"], "left").withColumn("out_degree", F.coalesce("out_degree", F.lit(0).cast("bigint")))
+
+
 def documents_at(registry: DataFrame, moments: DataFrame) -> DataFrame:
     """(at, documents): how many documents were registered by each distinct moment ``at``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -191,3 +192,15 @@ def search_click_depth(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     log = read_table(spark, tables_dir, "search_queries")
     searches = log.select("query_id", F.col("issued_at").alias("at"), tokens("query_text").alias("terms")).where(F.size("terms") > 0)
     return history.result_stability(searches, history.search_over_time(searches, durable(counts), registry, k))
+
+
+def pagerank_history(spark: SparkSession, tables_dir: str, years: Sequence[int] = range(2019, 2026)) -> DataFrame:
+    """How important each document was at the end of every year (1 is the average), beside the year before."""
+    registry = read_table(spark, tables_dir, "site_registry").select("doc_id", "url", "registered_at")
+    ends = {year: datetime.datetime(year + 1, 1, 1, tzinfo=datetime.timezone.utc) for year in years}
+    edges, vertices = history.link_graphs_over_time(registry, load_recrawls(spark, tables_dir), ends)
+    ranks = g.pagerank_of_graphs(durable(vertices), edges)
+    by_year = Window.partitionBy("doc_id").orderBy("year")
+    return ranks.select(F.col("graph").alias("year"), "doc_id", (F.col("rank") * F.col("documents")).alias("importance")).withColumn(
+        "previous_importance", F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("importance").over(by_year))
+    )
