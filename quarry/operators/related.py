@@ -47,11 +47,12 @@ def related_documents(edges: DataFrame, k: int = 10, broad: int = LINKS_OF_A_BRO
     groups of documents, which changes the work and not the result: rows grow with the links times
     ``broad``, plus the pairs of different groups that a broad source links to.
     """
-    links = edges.select("src", "dst").distinct()
-    links = durable(links.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("src"))))
-    near = _counts_by_pair(links.where(F.col("n") <= broad))
+    links = durable(edges.select("src", "dst").distinct())
+    # Counted with partial sums and joined back, so no task has to hold all links of one source.
+    broad_sources = durable(links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > broad).select("src"))
+    near = _counts_by_pair(links.join(broad_sources, "src", "left_anti"))
 
-    wide = links.where(F.col("n") > broad)
+    wide = links.join(broad_sources, "src", "left_semi")
     # A set of sources is told by two independent hashes of its members and their number.
     same = F.struct(
         F.bit_xor(F.xxhash64("src")).alias("x"), F.bit_xor(F.xxhash64("src", F.lit(1))).alias("y"), F.count(F.lit(1)).alias("n")

@@ -77,14 +77,14 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def spread_files(exports: DataFrame) -> DataFrame:
-    """Give parsing at least one task per file, up to the cluster's parallelism.
+    """Let all cores parse, however the files are stored.
 
     Many export files can sit in one Parquet row group, which Spark reads as one task; then the
     files are hash-spread by id first. Large tables already arrive in enough partitions and are
     left as they are (no shuffle of file bodies).
     """
     files = exports.select("export_id", "body")
-    target = min(files.count(), exports.sparkSession.sparkContext.defaultParallelism)
+    target = exports.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < target:
         return files.repartition(target, "export_id")
     return files
