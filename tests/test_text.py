@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from quarry.functions.html import parse_page
 from quarry.functions.text import tokens
+from quarry.operators import index as ix
 
 
 def test_tokens(spark):
@@ -127,3 +128,13 @@ def test_addresses_with_a_scheme_stay_as_written():
     written = ["https://o.example/z?", "https://o.example/z#", "HTTPS://O.example", "mailto:a@o.example", "javascript:void(0)", "https://o.example/a/../b"]
     page = "".join(f'<a href="{href}">x</a>' for href in written)
     assert parse_page("https://h.example/a", page)[1] == written
+
+
+def test_pages_reach_python_a_few_at_a_time(spark, capsys):
+    """Arrow batches count rows, not bytes: ten thousand large pages at once can exceed a worker's memory."""
+    pages = spark.createDataFrame([(1, "https://h.example/a", "<a href='b'>x</a> y")], "doc_id long, url string, html string")
+    parsed = ix.parse_pages(pages)
+    assert [tuple(r) for r in parsed.select("text", "links").collect()] == [("x y", ["https://h.example/b"])]
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
