@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import index as ix
-from quarry.operators.search import best_documents
+from quarry.operators.scoring import best_in_parts
 from quarry.operators.skew import ROWS_PER_SHARE, deal_rows, heavy_keys, repeat_rows, with_shares
 from quarry.session import durable
 
@@ -78,19 +78,31 @@ def search_over_time(searches: DataFrame, postings: DataFrame, registry: DataFra
     and the smaller id is then first. Common words are met by several tasks.
     """
     terms = searches.select("query_id", "at", F.explode("terms").alias("word")).groupBy("query_id", "at", "word").agg(F.count(F.lit(1)).alias("qtf"))
-    asked = postings.join(terms.select("word").distinct(), "word", "left_semi")
-    heavy = durable(heavy_keys(asked.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word", rows_per_share))
-    dealt = deal_rows(asked, heavy, "word", "doc_id")
+    asked = postings.join(terms.select("word").distinct(), "word", "left_semi").where(F.col("until").isNull() | (F.col("since") < F.col("until")))
+    counts = durable(asked.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    weight = F.col("qtf") * F.log(F.col("documents").cast("double") / F.col("df"))
+    weighted = frequencies_at(terms, asked, heavy_keys(counts, "word", rows_per_share)).join(documents_at(registry, searches), "at").select(
+        F.col("query_id").alias("bag"), F.lit(k).alias("k_max"), F.lit(1.0).alias("scale"), "word", weight.alias("weight"), "at"
+    )
+    n_postings = counts.agg(F.sum("n")).first()[0] or 0
+    return best_in_parts(weighted, asked, n_postings, SCORE_DECIMALS).withColumnRenamed("bag", "query_id")
 
-    def met(rows: DataFrame) -> DataFrame:
-        joined = dealt.join(repeat_rows(with_shares(rows, heavy, "word")), ["word", "_share"])
-        return joined.where((F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
 
-    df = met(terms).groupBy("query_id", "at", "word", "qtf").agg(F.count(F.lit(1)).alias("df"))
-    weight = F.col("qtf") * F.log(F.col("documents").cast("double") / F.col("df"))
-    weighted = durable(df.join(documents_at(registry, searches), "at").select("query_id", "at", "word", weight.alias("weight")))
-    parts = met(weighted).select(F.col("query_id").alias("bag"), F.lit(k).alias("k_max"), F.lit(1.0).alias("scale"), "doc_id", (F.col("weight") * F.col("tf")).alias("part"))
-    return best_documents(parts, SCORE_DECIMALS).withColumnRenamed("bag", "query_id")
+def frequencies_at(terms: DataFrame, postings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``terms`` (query_id, at, word, qtf) with ``df``, the postings of the word that hold at ``at``, if there are any.
+
+    A running sum over time counts postings that begin and end, so searches and postings aren't paired.
+    """
+    none = [F.lit(None).cast(terms.schema[name].dataType).alias(name) for name in ("query_id", "qtf")]
+    ends = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("step")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))
+    steps = (
+        deal_rows(postings, heavy, "word", "doc_id").select("word", "_share", F.explode(ends).alias("e")).where(F.col("e.at").isNotNull())
+        .groupBy("word", "_share", "e.at").agg(F.sum("e.step").alias("step")).select("word", "_share", "at", "step", *none)
+    )
+    asked = repeat_rows(with_shares(terms, heavy, "word")).select("word", "_share", "at", F.lit(0).cast("bigint").alias("step"), "query_id", "qtf")
+    so_far = F.sum("step").over(Window.partitionBy("word", "_share").orderBy("at"))
+    counted = steps.union(asked).withColumn("df", so_far).where(F.col("query_id").isNotNull())
+    return counted.groupBy("query_id", "at", "word", "qtf").agg(F.sum("df").alias("df")).where(F.col("df") > 0)
 
 
 def result_stability(searches: DataFrame, results: DataFrame) -> DataFrame:
