@@ -19,14 +19,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.words import slices, string_buffers
 from quarry.session import ship_package
 
 #: How byte_bpe_*.tiktoken vocabularies split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer pieces (bytes) are merged one by one from a heap instead of as rows of a matrix.
 LONG_PIECE = 512
-#: Pieces whose ids a task remembers, at most; the store starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Pieces whose ids a worker remembers, about; beyond that, it forgets those that the texts at hand lack.
+REMEMBERED = 150_000
+#: Texts are encoded in slices of about this many bytes (a longer text is one slice).
+SLICE_BYTES = 1 << 20
 _NONE = np.int32(2**31 - 1)
 #: The same pieces as SPLIT_PATTERN: words, by far the most common ones, are tried first.
 _SPLIT = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
@@ -163,7 +166,7 @@ class Encoder:
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that are new and remember their ids as text."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
         decimal = self.decimal
         for piece, ids in zip(new, self.encode_pieces([p.encode() for p in new])):
@@ -183,13 +186,19 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded size of ``text``."""
+    for batch in batches:
+        for i, j in slices(string_buffers(batch["text"])[0], SLICE_BYTES) if len(batch) else ():
+            yield batch.slice(i, j - i)
+
+
 def _encoded(vocabulary: Encoder, texts: pa.Array) -> Iterator[str]:
     """The ids of every text, in decimal and joined by spaces; null counts as empty."""
-    for lo in range(0, len(texts), 1024):
-        split = [_SPLIT.findall(x) if x else [] for x in texts.slice(lo, 1024).to_pylist()]
-        vocabulary.learn(set().union(*split))
-        for pieces in split:
-            yield " ".join(map(vocabulary.known.__getitem__, pieces))
+    split = [_SPLIT.findall(x) if x else [] for x in texts.to_pylist()]
+    vocabulary.learn(set().union(*split))
+    for pieces in split:
+        yield " ".join(map(vocabulary.known.__getitem__, pieces))
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -203,7 +212,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches):
             ids = [np.array(s.split(), np.int32) for s in _encoded(encoder(path), batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -236,7 +245,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {str(k).encode(): v for k, v in encoder(path).tokens.items()}
-        for batch in batches:
+        for batch in _sliced(batches):
             out: list[list] = [[], [], []]
             for text in _encoded(encoder(path), batch["text"]):
                 ids = text.encode()

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes (a longer text is one slice).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _U64 = np.uint64
 

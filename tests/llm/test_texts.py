@@ -24,6 +24,20 @@ def test_encoding_equals_tiktoken_and_decodes(spark):
     assert {r.doc_id: bytes(r.text).decode() for r in bpe.decode(encoded, VOCABULARY).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_encoder_remembers_a_bounded_number_of_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 4000)
+    texts = [f"common words and {k}" for k in range(100_000, 105_000)] + [None, ""]
+    own, ids, held = bpe.Encoder.from_file(VOCABULARY), [], []
+    for part in bpe._sliced([pa.record_batch({"text": pa.array(texts, pa.string())}), pa.record_batch({"text": pa.array([], pa.string())})]):
+        ids += bpe._encoded(own, part["text"])
+        held.append(len(own.known))
+        assert " words" in own.known
+    assert max(held) < 1500
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={v: k for k, v in own.tokens.items()}, special_tokens={})
+    assert ids == [" ".join(map(str, known.encode_ordinary(text or ""))) for text in texts]
+
+
 def test_fingerprints():
     text = "The cat sat of mats and a dog was in towns far away to see the sea"
     same, cased, edited, none, plain = spots.signatures(pa.array([text, text.upper(), text.replace("far", "near"), None, "zig zag"]))
