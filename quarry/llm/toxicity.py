@@ -67,8 +67,11 @@ def _windows(index: np.ndarray, bounds: np.ndarray, blank: int) -> tuple[np.ndar
 
 def _inputs(weights: dict[str, np.ndarray], rank: np.ndarray, grams: np.ndarray, offset: np.ndarray) -> np.ndarray:
     """Input vectors of distinct words, and a last row of zeros for padding."""
-    spelled = np.add.reduceat(weights["gram"][grams], offset[:-1]) / np.diff(offset)[:, None] if len(rank) else np.zeros((0, GRAM), np.float32)
-    return np.vstack([np.hstack([weights["word"][rank], spelled]), np.zeros((1, WORD + GRAM))]).astype(np.float32)
+    inputs = np.zeros((len(rank) + 1, WORD + GRAM), np.float32)
+    if len(rank):
+        inputs[:-1, :WORD] = weights["word"][rank]
+        inputs[:-1, WORD:] = np.add.reduceat(weights["gram"][grams], offset[:-1]) / np.diff(offset)[:, None]
+    return inputs
 
 
 def _run(weights: dict[str, np.ndarray], side: str, gates: np.ndarray, order: range) -> tuple[np.ndarray, list]:
@@ -145,18 +148,27 @@ def _highest(margins: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 3) -> Model:
-    """Fit the network to labelled texts by gradient steps on their most telling windows."""
+    """Fit the network to labelled texts by gradient steps on their most telling windows.
+
+    Input vectors exist only for a step's words or for those of one slice of the texts, never for all.
+    """
     draw = np.random.default_rng(seed)
     init = lambda *shape: (draw.normal(size=shape) * 0.3).astype(np.float32)
-    batches = list(words(texts, plain=True))
-    hashes = np.concatenate([b.hash for b in batches]) if batches else np.zeros(0, np.uint64)
-    text = np.concatenate([b.text + b.first for b in batches]) if batches else np.zeros(0, int)
-    order = np.lexsort((text, hashes))
-    hashes, text = hashes[order], text[order]
-    once = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])][: len(text)]
-    known, index = np.unique(hashes[once], return_inverse=True)
-    toxic = np.bincount(index, weights=labels[text[once]], minlength=len(known))
-    total = np.bincount(index, minlength=len(known))
+    parts, found, owners, seen, size = [], [], [], [], 0
+    for batch in words(texts, plain=True):
+        hashes, index, grams, offset = _distinct(batch)
+        word, text = np.divmod(np.unique(index * batch.texts + batch.text), batch.texts)  # once for every text
+        seen.append((np.bincount(word, labels[text + batch.first], len(hashes)), np.bincount(word, minlength=len(hashes))))
+        rows, text = _windows(index + size, batch.bounds, -1)
+        size += len(hashes)
+        parts.append((hashes, grams, np.diff(offset)))
+        found.append(rows.astype(np.int32))
+        owners.append((text + batch.first).astype(np.int32))
+    joined = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays])
+    hashes = joined([p[0] for p in parts], np.uint64)
+    known, index = np.unique(hashes, return_inverse=True)
+    toxic = np.bincount(index, joined([t for t, _ in seen], float), len(known))
+    total = np.bincount(index, joined([n for _, n in seen], int), len(known))
     share = min(0.99, max(0.01, labels.mean())) if len(labels) else 0.5
     chance = (toxic + 10 * share) / (total + 10)  # of a toxic text, given the word
     telling = np.log(chance / (1 - chance)) - np.log(share / (1 - share))
@@ -170,28 +182,38 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 3) -
         weights["out"][:] = 0
         return Model(known, weights, 1.0, 4.0 if len(labels) and labels.min() else -4.0)
 
-    # the distinct words of all texts, so that windows are rows of word numbers
-    parts = [_distinct(b) for b in batches]
+    # the distinct words of all slices, so that windows are rows of word numbers (-1: padding)
     base = np.cumsum([0] + [len(p[0]) for p in parts])
-    rank = _ranks(known, np.concatenate([p[0] for p in parts]))
-    grams = np.concatenate([p[2] for p in parts])
-    offset = np.r_[0, np.cumsum(np.concatenate([np.diff(p[3]) for p in parts]))]
-    found = [_windows(p[1] + base[k], b.bounds, base[-1]) for k, (p, b) in enumerate(zip(parts, batches))]
-    windows = np.vstack([w for w, _ in found])
-    owner = np.concatenate([t + b.first for (_, t), b in zip(found, batches)])
+    rank = _ranks(known, hashes)
+    grams = np.concatenate([p[1] for p in parts])
+    offset = np.r_[0, np.cumsum(np.concatenate([p[2] for p in parts]))]
+    owner, windows = np.concatenate(owners), np.concatenate(found)
+    edges = np.cumsum([0] + [len(rows) for rows in found])
     clue = np.r_[np.r_[telling, 0][rank], -9]
-    best = _highest(clue[windows].max(axis=1), owner, len(labels))
+    del parts, found, owners, seen, hashes, index
+
+    def margins_by_slice() -> np.ndarray:
+        out = []
+        for lo, hi, start, end in zip(base[:-1], base[1:], edges[:-1], edges[1:]):
+            inputs = _inputs(weights, rank[lo:hi], grams[offset[lo] : offset[hi]], offset[lo : hi + 1] - offset[lo])
+            own = windows[start:end]
+            out.append(_margins(weights, inputs, np.where(own < 0, hi - lo, own - lo)))
+        return np.concatenate(out)
+
+    clues = np.concatenate([clue[windows[start:end]].max(axis=1) for start, end in zip(edges[:-1], edges[1:])])
+    best = _highest(clues, owner, len(labels))
     fitted = np.flatnonzero((np.arange(len(labels)) % 5 > 0) & (best >= 0))
     moments = {k: np.zeros_like(v) for k, v in weights.items()}
     for turn in range(rounds):
         if turn >= rounds // 3 and turn % 4 == 0:
-            best = _highest(_margins(weights, _inputs(weights, rank, grams, offset), windows), owner, len(labels))
+            best = _highest(margins_by_slice(), owner, len(labels))
         clean = fitted[labels[fitted] == 0]
         starts = np.searchsorted(owner, clean)
         other = starts + (draw.random(len(clean)) * (np.searchsorted(owner, clean + 1) - starts)).astype(int)
         chosen = draw.permutation(np.r_[best[fitted], other])
         for lo in range(0, len(chosen), BATCH):
             own = windows[chosen[lo : lo + BATCH]]
+            own = np.where(own < 0, base[-1], own)
             truth = labels[owner[chosen[lo : lo + BATCH]]]
             used, local = np.unique(np.r_[own.reshape(-1), base[-1]], return_inverse=True)
             local = local[:-1].reshape(own.shape)
@@ -214,7 +236,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int = 3) -
                 moments[name] += grad * grad
                 step = 0.01 if name in ("word", "gram") else 0.1
                 weights[name] -= (step * grad / (np.sqrt(moments[name]) + 1e-3)).astype(np.float32)
-    margins = _margins(weights, _inputs(weights, rank, grams, offset), windows)
+    margins = margins_by_slice()
     best = _highest(margins, owner, len(labels))
     rest = np.flatnonzero((np.arange(len(labels)) % 5 == 0) & (best >= 0))
     return Model(known, weights, *fit_scale(margins[best[rest]].astype(float), labels[rest], balanced=False))

@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -45,6 +46,19 @@ def test_toxicity(spark):
     assert _accuracy(toxicity_scores(docs, labels), truth) > 0.95
 
 
+def test_toxicity_training_memory():
+    draw = np.random.default_rng(4)
+    texts = pa.array([" ".join(f"{n:x}" for n in draw.integers(1 << 32, size=400)) for _ in range(1000)])  # made-up words
+    labels = np.tile([0.0, 1.0], 500)
+    shared = pa.array([f"{text} {'good' if label else 'bad'}" for text, label in zip(texts.to_pylist(), labels)])
+    tracemalloc.start()
+    toxicity.train(shared, labels, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * shared.nbytes  # vectors of all words at once would take over 60 times the texts
+
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     model = toxicity.train(pa.array(["a b c", "d e f"] * 30), np.tile([0.0, 1.0], 30), rounds=1)
