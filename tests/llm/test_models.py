@@ -129,3 +129,16 @@ def test_language_model_of_higher_order(spark):
 
         for i, t in texts.items():
             assert abs(got[i] - sum(math.log10(chance(g)) for g in grams(t))) < 1e-6
+
+
+def test_language_model_files(spark, tmp_path, monkeypatch):
+    draw = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{draw.randrange(3000)}" for _ in range(500))) for i in range(200)], "doc_id long, text string")
+    shape = language_model.fit(docs, str(tmp_path), order=3)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 20 * shape.total  # nearly all triples are distinct
+    scores = lambda shape: {r.doc_id: r.score for r in language_model.perplexity_scores(docs, shape).collect()}
+    whole = scores(shape)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 10_000)
+    cut = language_model.fit(docs, str(tmp_path), order=3)
+    assert cut.bits > shape.bits == 0
+    assert all(abs(whole[i] - x) < 1e-6 for i, x in scores(cut).items())
