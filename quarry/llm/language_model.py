@@ -258,14 +258,24 @@ def _pair_columns(pairs: np.ndarray) -> np.ndarray:
     return np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1)
 
 
-def _gram_rows(grams: np.ndarray, words: int, bits: int) -> pa.RecordBatch:
-    """Counted grams. Pairs are packed; longer ones are dealt by their context, which stays in one part."""
-    if grams.shape[1] == 2:
-        pairs, counts = _counted(grams[:, 0].astype(np.uint64) << np.uint64(32) | grams[:, 1].astype(np.uint64))
-        return _rows(_by_part(_keys(_pair_columns(pairs), words)[0], bits), pairs, counts)
+def _distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct rows, and how often each occurs."""
+    size, width = grams.shape[1], max(1, int(grams.max(initial=0)).bit_length())
+    if size * width <= 64:  # rows that fit into one number sort several times as fast
+        packed = np.zeros(len(grams), np.uint64)
+        for column in grams.T:
+            packed = packed << np.uint64(width) | column.astype(np.uint64)
+        packed, counts = _counted(packed)
+        return np.stack([(packed >> np.uint64(width * k) & np.uint64((1 << width) - 1)).astype(np.uint32) for k in range(size - 1, -1, -1)], axis=1), counts
     grams = grams[np.lexsort(grams.T[::-1])]
     edge = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]).any(axis=1)][: len(grams)])
-    counts, grams = np.diff(np.r_[edge, len(grams)]), grams[edge]
+    return grams[edge], np.diff(np.r_[edge, len(grams)])
+
+
+def _gram_rows(grams: np.ndarray, counts: np.ndarray, words: int, bits: int) -> pa.RecordBatch:
+    """Distinct grams. Pairs are packed; longer ones are dealt by their context, which stays in one part."""
+    if grams.shape[1] == 2:
+        return _rows(_by_part(_keys(grams, words)[0], bits), grams[:, 0].astype(np.uint64) << np.uint64(32) | grams[:, 1].astype(np.uint64), counts)
     return _rows(_by_part(_keys(grams[:, :-1], words)[0], bits), grams, counts)
 
 
@@ -353,8 +363,8 @@ def fit(docs: DataFrame, folder: str | None = None, order: int = 2) -> Shape:
         vocabulary = _opened(shape, Vocabulary)
         for found, _ in _gathered(batches):  # every text ends with the mark that the next one follows
             hashes, index = np.unique(np.r_[END, found], return_inverse=True)
-            numbers = vocabulary.numbers(hashes).astype(np.uint64)[index]
-            yield _gram_rows(_histories(numbers[1:].astype(np.uint32), numbers[0], order), first[-1], bits)
+            grams, counts = _distinct_grams(_histories(index[1:].astype(np.uint32), index[0], order))
+            yield _gram_rows(vocabulary.numbers(hashes).astype(np.uint32)[grams], counts, first[-1], bits)
 
     def write_grams(size: int):
         def write(table: pa.Table) -> pa.Table:
@@ -366,7 +376,7 @@ def fit(docs: DataFrame, folder: str | None = None, order: int = 2) -> Shape:
             edge = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (grams[1:, -1] != grams[:-1, -1])])
             grams, counts, keys = grams[edge], np.add.reduceat(counts.astype(np.int64), edge), keys[edge]
             _write(folder, f"grams{size}-{part}", _context_arrays(keys << np.uint64(bits), width - bits, grams[:, -1], counts))
-            return pa.Table.from_batches([_gram_rows(grams[:, 1:], first[-1], bits)])
+            return pa.Table.from_batches([_gram_rows(*_distinct_grams(grams[:, 1:]), first[-1], bits)])
 
         return write
 
